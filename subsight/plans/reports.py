@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subsight.operators import credit, customers, orders, profiles, subscriptions, weekly
+from subsight.operators import analytics, credit, customers, lifecycle, orders, profiles, subscriptions, weekly
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER
 from subsight.plans.common import DEFAULT_AS_OF, finish
 from subsight.sources.tables import load_tables
@@ -235,3 +235,94 @@ def weekly_kpi(spark: SparkSession, root: str, start: str = "2024-05-05", n_week
 def weekly_revenue_churn(spark: SparkSession, root: str, start: str = "2024-03-04", n_weeks: int = 4,
                          output: str | None = None) -> DataFrame:
     return finish(weekly.weekly_revenue_churn(load_tables(spark, root), start, n_weeks), output)
+
+
+# --- order analytics -------------------------------------------------------
+
+def monthly_revenue_by_region(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.monthly_revenue_by_region(load_tables(spark, root)), output)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.customer_lifetime_value(load_tables(spark, root)), output)
+
+
+def order_charge_reconciliation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.order_charge_reconciliation(load_tables(spark, root)), output)
+
+
+def refund_rate_by_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.refund_rate_by_month(load_tables(spark, root)), output)
+
+
+def trial_conversion_by_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.trial_conversion_by_month(load_tables(spark, root)), output)
+
+
+def top_product_variants(spark: SparkSession, root: str, k: int = 20, output: str | None = None) -> DataFrame:
+    return finish(analytics.top_product_variants(load_tables(spark, root), k), output)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.approx_distinct_buyers_by_month(load_tables(spark, root)), output)
+
+
+def order_value_quantiles_by_plan(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.order_value_quantiles_by_plan(load_tables(spark, root)), output)
+
+
+def customer_rfm_scores(spark: SparkSession, root: str, as_of: datetime | date | str = DEFAULT_AS_OF,
+                        output: str | None = None) -> DataFrame:
+    return finish(analytics.customer_rfm_scores(load_tables(spark, root), as_of), output)
+
+
+def cohort_revenue_retention(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.cohort_revenue_retention(load_tables(spark, root)), output)
+
+
+def payment_retry_recovery(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.payment_retry_recovery(load_tables(spark, root)), output)
+
+
+def variant_pair_affinity(spark: SparkSession, root: str, k: int = 100, output: str | None = None) -> DataFrame:
+    return finish(analytics.variant_pair_affinity(load_tables(spark, root), k), output)
+
+
+def repeat_purchase_gap_by_region(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.repeat_purchase_gap_by_region(load_tables(spark, root)), output)
+
+
+def billing_shipping_mismatch(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(analytics.billing_shipping_mismatch(load_tables(spark, root)), output)
+
+
+# --- subscription lifecycle ------------------------------------------------
+
+def new_subscriptions_by_plan_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(lifecycle.new_subscriptions_by_plan_month(load_tables(spark, root)), output)
+
+
+def monthly_churn_by_region(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(lifecycle.monthly_churn_by_region(load_tables(spark, root)), output)
+
+
+def renewals_due(spark: SparkSession, root: str, as_of: datetime | date | str = DEFAULT_AS_OF,
+                 horizon_days: int = 30, output: str | None = None) -> DataFrame:
+    return finish(lifecycle.renewals_due(load_tables(spark, root), as_of, horizon_days), output)
+
+
+def subscription_survival_by_plan(spark: SparkSession, root: str, as_of: datetime | date | str = DEFAULT_AS_OF,
+                                  steps: int = 24, output: str | None = None) -> DataFrame:
+    return finish(lifecycle.subscription_survival_by_plan(load_tables(spark, root), as_of, steps), output)
+
+
+def plan_transitions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(lifecycle.plan_transitions(load_tables(spark, root)), output)
+
+
+def pause_then_cancel_rate(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(lifecycle.pause_then_cancel_rate(load_tables(spark, root)), output)
+
+
+def subscription_order_reconciliation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(lifecycle.subscription_order_reconciliation(load_tables(spark, root)), output)
