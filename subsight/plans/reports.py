@@ -10,9 +10,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subsight.operators import analytics, credit, customers, lifecycle, orders, profiles, subscriptions, weekly
+from subsight.operators import (
+    analytics, credit, customers, lifecycle, orders, profiles, quality, subscriptions, weekly,
+)
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER
 from subsight.plans.common import DEFAULT_AS_OF, finish
+from subsight.sources import ingest
 from subsight.sources.tables import load_tables
 
 
@@ -326,3 +329,23 @@ def pause_then_cancel_rate(spark: SparkSession, root: str, output: str | None =
 
 def subscription_order_reconciliation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     return finish(lifecycle.subscription_order_reconciliation(load_tables(spark, root)), output)
+
+
+# --- data quality ----------------------------------------------------------
+
+def ingest_raw_tables(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Typed clean tables plus quarantine and a load summary under ``output``."""
+    return ingest.ingest_raw_tables(spark, root, output)
+
+
+def deduplicate_raw_rows(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One copy of each distinct row per table under ``output``; repeat counts."""
+    return ingest.deduplicate_raw_rows(spark, root, output)
+
+
+def orphan_reference_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(quality.orphan_reference_report(load_tables(spark, root)), output)
+
+
+def table_column_profile(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(quality.table_column_profile(load_tables(spark, root)), output)
