@@ -16,6 +16,7 @@ from subsight.operators import (
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER
 from subsight.plans.common import DEFAULT_AS_OF, finish
 from subsight.sources import ingest
+from subsight.streaming import jobs as streams
 from subsight.sources.tables import load_tables
 
 
@@ -349,3 +350,22 @@ def orphan_reference_report(spark: SparkSession, root: str, output: str | None =
 
 def table_column_profile(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     return finish(quality.table_column_profile(load_tables(spark, root)), output)
+
+
+# --- streams ---------------------------------------------------------------
+
+def charge_stream_hourly_revenue(spark: SparkSession, root: str, output: str | None = None,
+                                 checkpoint: str | None = None) -> DataFrame:
+    """Run the hourly revenue stream over all available charge files and
+    return the sink table."""
+    return streams.charge_stream_hourly_revenue(spark, root, output, checkpoint)
+
+
+def cancellation_stream_daily(spark: SparkSession, root: str, output: str | None = None,
+                              checkpoint: str | None = None) -> DataFrame:
+    return streams.cancellation_stream_daily(spark, root, output, checkpoint)
+
+
+def credit_balance_stream(spark: SparkSession, root: str, output: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    return streams.credit_balance_stream(spark, root, output, checkpoint)
