@@ -17,6 +17,7 @@ from subsight.params import PRICE_SPLIT, TAG_CUTOVER
 from subsight.plans.common import DEFAULT_AS_OF, finish
 from subsight.sources import ingest
 from subsight.streaming import jobs as streams
+from subsight.streaming import order_facts
 from subsight.sources.tables import load_tables
 
 
@@ -369,3 +370,11 @@ def cancellation_stream_daily(spark: SparkSession, root: str, output: str | None
 def credit_balance_stream(spark: SparkSession, root: str, output: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     return streams.credit_balance_stream(spark, root, output, checkpoint)
+
+
+def order_facts_upsert(spark: SparkSession, root: str, state: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Merge all new order, link and charge files into the order fact table
+    and return the current table."""
+    return order_facts.order_facts_upsert(spark, root, state, checkpoint)
+
