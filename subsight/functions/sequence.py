@@ -1,5 +1,5 @@
-"""Predecessor of each row within a key, in a total order, without putting
-a whole key into one task.
+"""Predecessor and running totals of each row within a key, in a total
+order, without putting a whole key into one task.
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 task; when one customer holds a large share of all orders that task holds
@@ -52,3 +52,48 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str]
                                   for c in [*order, *carry]])
     rest = rows.filter(~F.col("_first")).select(*cols, *[f"prev_{c}" for c in [*order, *carry]])
     return rest.unionByName(fixed)
+
+
+def running_totals(df: DataFrame, key: str, order: list[str], values: list[str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add ``cum_<v>`` for every column v in ``values``: the sum of v over the
+    rows of the same ``key`` up to and including this row in ``order`` order.
+    Rows that tie on (key, order) land in one partition, but their relative
+    order is arbitrary, so give tied rows zero values where that matters.
+
+    Rows are range-partitioned on (key, order) as in ``with_predecessor``.
+    A key can continue from earlier partitions only at the start of a
+    partition, so its carried total is read from a table of one row per
+    partition: the last key of that partition and its running total there."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, key, *order)
+              .withColumn(PID, F.spark_partition_id())
+              .checkpoint(eager=True))
+    within = Window.partitionBy(PID, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = ranged.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_run_{v}") for v in values])
+
+    # Per non-empty partition: its first and last key and the last key's total in it.
+    per_part = ranged.groupBy(PID).agg(F.min(key).alias("_first_key"), F.max(key).alias("_last_key"))
+    tail = (ranged.join(F.broadcast(per_part), PID)
+            .filter(F.col(key) == F.col("_last_key"))
+            .groupBy(PID, "_first_key", "_last_key")
+            .agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(f"_tail_{v}") for v in values]))
+    # Total of a key over all partitions up to p, for the key that ends partition p.
+    same_key = Window.partitionBy("_last_key").orderBy(PID).rowsBetween(Window.unboundedPreceding, 0)
+    by_pid = Window.orderBy(PID)
+    carried = tail.select(PID, "_first_key", "_last_key",
+                          *[F.sum(f"_tail_{v}").over(same_key).alias(f"_upto_{v}") for v in values])
+    carried = carried.select(
+        PID, "_first_key",
+        (F.lag("_last_key").over(by_pid) == F.col("_first_key")).alias("_continues"),
+        *[F.lag(f"_upto_{v}").over(by_pid).alias(f"_carry_{v}") for v in values])
+    offsets = carried.select(PID, "_first_key", *[
+        F.when(F.col("_continues"), F.col(f"_carry_{v}")).otherwise(F.lit(0)).alias(f"_carry_{v}")
+        for v in values])
+    out = rows.join(F.broadcast(offsets), PID)
+    first = F.col(key) == F.col("_first_key")
+    return out.select(*df.columns, *[
+        (F.col(f"_run_{v}") + F.when(first, F.col(f"_carry_{v}")).otherwise(F.lit(0))).alias(f"cum_{v}")
+        for v in values])

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators import (
-    analytics, credit, customers, lifecycle, orders, profiles, quality, subscriptions, weekly,
+    analytics, credit, customers, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
 )
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER
 from subsight.plans.common import DEFAULT_AS_OF, finish
@@ -333,6 +333,23 @@ def subscription_order_reconciliation(spark: SparkSession, root: str, output: st
     return finish(lifecycle.subscription_order_reconciliation(load_tables(spark, root)), output)
 
 
+# --- models ----------------------------------------------------------------
+
+def churn_risk_model(spark: SparkSession, root: str, run_dir: str | None = None,
+                     days: int = models.EARLY_DAYS) -> DataFrame:
+    """Train the churn-risk model on subscriptions whose id is not a multiple
+    of ten and return the scores of the others. The model, the scores and
+    the holdout area under the ROC curve are saved under ``run_dir``."""
+    return models.train_churn_model(load_tables(spark, root), run_dir, days).scores
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str, as_of: datetime | date | str = DEFAULT_AS_OF,
+                             k: int = 5, output: str | None = None) -> DataFrame:
+    """Every shopper's recency, frequency, spend and credit values and a
+    k-means segment, numbered by mean spend (1 = highest)."""
+    return finish(models.customer_segments(load_tables(spark, root), as_of, k), output)
+
+
 # --- data quality ----------------------------------------------------------
 
 def ingest_raw_tables(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
