@@ -319,7 +319,7 @@ def units_by_region_plan(t: Tables, month: str = "2024-06", open_ended: bool = T
     each order line."""
     when = (lambda ts: on_or_after_month(ts, month)) if open_ended else (lambda ts: in_month(ts, month))
     charged = _charges_per_order(t, when)
-    plans = F.broadcast(t.catalog_plan.select(F.col("id").alias("planid"), "title"))
+    plans = t.catalog_plan.select(F.col("id").alias("planid"), "title")
     orders = t.shop_order.filter(good_order()).select(F.col("id").alias("orderid"), "planid").join(plans, "planid")
     lines = t.order_variant.groupBy("orderid").agg(F.sum("quantity").alias("q"))
     links = t.order_customer.select("orderid", F.col("customerid").alias("id"))

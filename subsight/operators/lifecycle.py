@@ -32,7 +32,7 @@ def first_cancellation(t: Tables) -> DataFrame:
 def new_subscriptions_by_plan_month(t: Tables) -> DataFrame:
     """New subscriptions per creation month and plan title, with how many are
     cancelled now and how many have any cancellation."""
-    plans = F.broadcast(t.catalog_plan.select(F.col("id").alias("planid"), "title"))
+    plans = t.catalog_plan.select(F.col("id").alias("planid"), "title")
     cancelled = t.cancellation.select(F.col("customersubscriptionid").alias("id")).distinct().withColumn("has_c", F.lit(True))
     rows = (distinct_subscriptions(t).join(plans, "planid", "left").join(cancelled, "id", "left")
             .withColumn("title", F.coalesce(F.col("title"), F.lit("Unknown"))))
