@@ -7,7 +7,6 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -26,6 +25,21 @@ def _con(root):
     return con
 
 
+def test_running_totals_split_a_hot_key_with_tied_instants(spark):
+    # Every row of key 1 has the same instant; the tie-breaker still lets
+    # the key spread over partitions, and the totals stay exact.
+    rows = [(1, 100, i, i % 7) for i in range(400)] + [(k, k, 0, 1) for k in range(2, 30)]
+    df = spark.createDataFrame(rows, "k long, ts long, tb long, v long")
+    got = running_totals(df, "k", ["ts", "tb"], ["v"], num_partitions=8).toPandas()
+    want = pd.DataFrame(rows, columns=["k", "ts", "tb", "v"]).sort_values(["k", "ts", "tb"])
+    want["cum_v"] = want.groupby("k")["v"].cumsum()
+    got = got.sort_values(["k", "ts", "tb"]).reset_index(drop=True)
+    assert got["cum_v"].tolist() == want["cum_v"].tolist()
+    parts = (df.repartitionByRange(8, "k", "ts", "tb").filter(F.col("k") == 1)
+             .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert parts > 1
+
+
 def test_running_totals_match_brute_force(spark):
     rng = random.Random(3)
     rows = []
@@ -118,13 +132,13 @@ def test_churn_model_scores_holdout_above_chance(spark, tmp_path):
     metrics = spark.read.parquet(run.metrics_path).collect()[0]
     assert metrics["holdout_auc"] == pytest.approx(run.holdout_auc)
     assert metrics["holdout_rows"] == holdout
-    # The saved model reloads and gives the same scores.
-    features = models.early_history_features(load_tables(spark, root)).filter(models.is_holdout())
-    again = (PipelineModel.load(run.model_path).transform(features)
-             .select("subscription_id", vector_to_array("probability")[1].alias("s")).toPandas())
+    # The saved model reloads and gives the same scores to the held-out rows.
+    again = models.score_subscriptions(load_tables(spark, root), run.model_path).toPandas()
+    assert again["subscription_id"].is_unique
+    assert len(again) == spark.read.parquet(f"{root}/subscription.parquet").filter(F.col("status").isNotNull()).count()
     merged = again.merge(scores.toPandas(), on="subscription_id")
     assert len(merged) == holdout
-    assert np.allclose(merged["s"], merged["churn_score"])
+    assert np.allclose(merged["churn_score_x"], merged["churn_score_y"])
 
 
 BEHAVIOUR_SQL = """
