@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subsight.llm import cap_filters, language_mix, lsh_forest, pieces, quality
-from subsight.llm.inputs import held_out, read_table
+from subsight.llm import (cap_filters, language_mix, licences, lsh_forest, pieces, quality, row_shuffle, source_mix,
+                          voronoi_join)
+from subsight.llm.inputs import finite_vector, held_out, read_table
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -48,3 +49,47 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of documents that share four fifths of their five-word shingles."""
     return lsh_forest.link_near_texts(read_table(spark, root, "documents"), "doc_id", "text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by the
+    inner product of components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", F.when(finite_vector(F.col("embedding")), steps).alias("steps"))
+    found = voronoi_join.best_products(vectors.where("vec_id % 50 = 0"), vectors, "vec_id", "steps")
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents shuffled into eight shards of equal row counts."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", size.cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return row_shuffle.shuffle_into_shards(docs, ["doc_id", "text_crc32", "size"], shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "row_number")
+
+
+#: Languages of the training mix and their weights; sources of one language weigh the same.
+LANGUAGE_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
+
+
+def source_tree() -> dict:
+    """Long texts and short ones, their languages, and the sources of each."""
+    return {"length": F.when(F.length("text") >= 8000, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def training_mix(spark: SparkSession, root: str) -> DataFrame:
+    """As many words as the documents hold, three tenths of them in long texts,
+    mixed to language and source weights with up to four epochs of a source."""
+    docs = read_table(spark, root, "documents")
+    mixed = source_mix.mix_sources(docs, "doc_id", "text", source_tree(),
+                                   {"length": {"long": 3, "short": 7}, "lang": LANGUAGE_WEIGHTS}, epochs=4)
+    return mixed.select("doc_id", *[c.alias(name) for name, c in source_tree().items()],
+                        source_mix.word_count(F.col("text")).alias("words"), "repeats")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names or quotes, and where."""
+    return licences.scan_licences(read_table(spark, root, "documents").select("doc_id", "text"), "text").drop("text")
