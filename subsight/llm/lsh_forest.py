@@ -14,7 +14,6 @@ the shingle sets.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,33 +27,68 @@ from subsight.llm.components import connected_components
 from subsight.llm.group_compare import candidate_edges, compare_in_groups
 from subsight.session import checkpoint_root
 
-WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+_random = np.random.default_rng(5)
+#: Bytes of a word: digits, lower-case letters and everything beyond ASCII.
+IS_WORD = np.zeros(256, bool)
+IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+BYTE_VALUES = _random.integers(1, 1 << 63, size=256, dtype=np.uint64)
+PLACE_VALUES = _random.integers(1, 1 << 62, size=1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SLICE = 1 << 22
 TREES, DEPTH = 14, 7
 #: Agreement of minhashes by which a true pair stays below the threshold less than once in a million.
 SLACK = 0.2
 
 
+def _word_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word: the sum over its bytes of values that depend on byte and place."""
+    padded = np.zeros(len(data) + 2, bool)
+    padded[1:-1] = inside = IS_WORD[data]
+    edges = (padded[1:] != padded[:-1]).nonzero()[0]
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    first = sizes.cumsum() - sizes
+    place = np.arange(first[-1] + sizes[-1]) - first.repeat(sizes)
+    return np.add.reduceat(BYTE_VALUES[data[inside]] * PLACE_VALUES[place & 1023], first)
+
+
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``size`` words of the whole
     lower-cased text. A shorter text is one shingle of all its words, or of its
     characters if it has no word; a null or empty text has none."""
     if not text:
         return np.empty(0, np.uint64)
-    data = text.lower().encode("utf-8", "surrogatepass")
-    words = np.array([xxhash.xxh3_64_intdigest(w) for w in WORD.findall(data)] or [xxhash.xxh3_64_intdigest(data)], np.uint64)
+    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
+    parts, start = [], 0
+    while start < len(data):  # slices end between words, unless a word is longer than a slice
+        end = min(start + SLICE, len(data))
+        if end < len(data):
+            gaps = np.flatnonzero(~IS_WORD[data[start:end]])
+            end = start + int(gaps[-1]) + 1 if len(gaps) else end
+        parts.append(_word_hashes(data[start:end]))
+        start = end
+    words = np.concatenate(parts) if len(parts) > 1 else parts[0]
+    if not len(words):
+        words = np.array([xxhash.xxh3_64_intdigest(data)], np.uint64)
     mixed = np.zeros(max(1, len(words) - size + 1), np.uint64)
     for i in range(min(size, len(words))):
         mixed = (mixed ^ words[i:i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    first = np.ones(len(mixed), bool)
+    np.not_equal(mixed[1:], mixed[:-1], out=first[1:])
+    return mixed[first]
+
+
+FACTORS = _random.integers(0, 1 << 31, size=(TREES * DEPTH, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def minhashes(found: np.ndarray, count: int = TREES * DEPTH, seed: int = 5) -> np.ndarray:
-    """``count`` minhashes of a set that is not empty."""
-    factors = np.random.default_rng(seed).integers(1, 1 << 62, size=(count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    out = np.full(count, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(found), 2048):
-        np.minimum(out, ((found[start:start + 2048] * factors) >> np.uint64(32)).min(axis=1).astype(np.uint32), out=out)
+def minhashes(found: np.ndarray) -> np.ndarray:
+    """The minhashes of a set that is not empty, one for each factor."""
+    values = (found >> np.uint64(32)).astype(np.uint32)
+    out = np.full(len(FACTORS), 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(values), 2048):
+        np.minimum(out, (values[start:start + 2048] * FACTORS).min(axis=1), out=out)
     return out
 
 
