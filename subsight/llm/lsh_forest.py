@@ -168,7 +168,9 @@ def link_near_texts(docs: DataFrame, doc_id: str, text: str, threshold: float =
             equal += x[:, None] == y
         return equal >= (threshold - SLACK) * a.shape[1]
 
-    sketches = leaders.select(F.explode("labels").alias("group"), "id", F.col("sketch").alias("payload"))
+    prefixes = leaders.select(F.explode("labels").alias("group"), "id")
+    shared = prefixes.groupBy("group").count().where("count > 1").select("group")
+    sketches = prefixes.join(shared, "group").join(leaders.select("id", F.col("sketch").alias("payload")), "id")
     gathered = connected_components(candidate_edges(sketches, close, match), "id", "other")
 
     @F.pandas_udf("binary")
