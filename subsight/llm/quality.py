@@ -138,5 +138,5 @@ def score_quality(docs: DataFrame, text: str, model: QualityModel, threshold: fl
     kept = docs.drop(*(c for c in ("score", "predicted", "difference") if c != text))
     found = with_difference(kept, text, model)
     logistic = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("difference") + F.lit(model.offset))))
-    score = F.when(F.isnan("difference"), F.lit(float(model.prior))).otherwise(logistic)
+    score = F.when(F.col("difference").isNull() | F.isnan("difference"), F.lit(float(model.prior))).otherwise(logistic)
     return found.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

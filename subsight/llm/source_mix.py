@@ -33,15 +33,18 @@ def word_count(text: Column) -> Column:
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], total: float) -> DataFrame:
     """leaves: one row per leaf with ``capacity``, the most that it can give.
     Adds ``budget``. A value that ``weights`` doesn't list for its level weighs 1."""
+    def weight(level: str) -> Column:
+        found = F.lit(1.0)
+        for value, given in weights.get(level, {}).items():
+            found = F.when(F.col(level) == str(value), float(given)).otherwise(found)
+        return found
+
     parents = None
+    for level in levels:
+        leaves = leaves.where(weight(level) > 0)  # what is left out must not count as its parents' capacity
     for depth, level in enumerate(levels):
         above, own = levels[:depth], levels[:depth + 1]
-        given = {str(k): float(v) for k, v in weights.get(level, {}).items()}
-        weight = F.lit(1.0)
-        for value, own_weight in given.items():
-            weight = F.when(F.col(level) == value, own_weight).otherwise(weight)
-        nodes = leaves.groupBy(*own).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight)
-        nodes = nodes.where("weight > 0")
+        nodes = leaves.groupBy(*own).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight(level))
         nodes = nodes.join(parents, above) if above else nodes.withColumn("budget", F.lit(float(total)))
         siblings = Window.partitionBy(*above)
         filled = siblings.orderBy(F.col("capacity") / F.col("weight"), level)
