@@ -31,7 +31,8 @@ DICTIONARY = 110 << 10
 @dataclass
 class QualityModel:
     """``good`` and ``bad``: dictionaries; ``slope`` and ``offset`` of the
-    logistic calibration; ``prior`` scores texts with nothing to compress."""
+    logistic calibration; ``prior`` scores texts with nothing to compress, and
+    all texts if there was nothing to learn."""
     good: bytes
     bad: bytes
     slope: float = 0.0
@@ -42,12 +43,6 @@ class QualityModel:
         return [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d) if d else None,
                                          write_content_size=False, write_dict_id=False) for d in (self.good, self.bad)]
 
-    def score(self, difference: np.ndarray) -> np.ndarray:
-        """Probability of good quality; not a number: the prior."""
-        with np.errstate(over="ignore"):
-            found = 1 / (1 + np.exp(-(self.slope * difference + self.offset)))
-        return np.where(np.isnan(difference), self.prior, found)
-
 
 def size_difference(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> float:
     """How much smaller a whole text gets with the good dictionary than with the
@@ -138,5 +133,7 @@ def score_quality(docs: DataFrame, text: str, model: QualityModel, threshold: fl
     kept = docs.drop(*(c for c in ("score", "predicted", "difference") if c != text))
     found = with_difference(kept, text, model)
     logistic = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("difference") + F.lit(model.offset))))
+    if not model.slope:  # nothing was learnt
+        logistic = F.lit(float(model.prior))
     score = F.when(F.col("difference").isNull() | F.isnan("difference"), F.lit(float(model.prior))).otherwise(logistic)
     return found.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
