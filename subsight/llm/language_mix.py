@@ -23,6 +23,7 @@ from subsight.llm.inputs import sampled
 GRAMS = 1 << 16
 UNDETERMINED = "und"
 SLICE = 1 << 20
+TOGETHER = 1 << 18
 _letters: list[np.ndarray] = []
 
 
@@ -165,7 +166,7 @@ def identify_languages(docs: DataFrame, text: str, model: LanguageModel) -> Data
             out, start = [], 0
             while start < len(texts):
                 end, size = start, 0
-                while end < len(texts) and (end == start or size < SLICE):
+                while end < len(texts) and (end == start or size < TOGETHER):
                     size += len(texts[end] or "")
                     end += 1
                 for share in shared.value.mixtures(texts[start:end]):

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 SPACE = "▁"
 PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_PARTS = 300_000
+KEPT_PARTS = 100_000
 LONGEST_KEPT = 64
 ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string()), ("n_corrected", pa.int32())])
 DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()),
@@ -128,7 +128,7 @@ class PieceEncoder:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
 
-def _groups(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[list[str | None]]:
+def _groups(texts: pa.Array, most_bytes: int = 1_000_000) -> Iterator[list[str | None]]:
     """Texts in order, in lists of bounded size; a longer text comes alone."""
     group, size = [], 0
     for text in texts:

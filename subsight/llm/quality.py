@@ -91,7 +91,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, la
         return QualityModel(b"", b"", prior=prior)
     share = F.when(F.col("good") == 1, min(1.0, rows_per_label / sizes[1])).otherwise(min(1.0, rows_per_label / sizes[0]))
     sample = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("length(text) > 0").join(
-        known.where(sampled(F.col("id"), share)), "id").withColumn(
+        F.broadcast(known.where(sampled(F.col("id"), share))), "id").withColumn(
         "teaches", F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(4)) != 0)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
