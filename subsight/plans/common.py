@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Report date used when a job is run without one, so that runs are
 # reproducible (reports never read the wall clock).
 DEFAULT_AS_OF = date(2024, 6, 15)
 
 
-def finish(df: DataFrame, output: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+def finish(df: DataFrame, output: str | None = None, partition_by: list[str] | None = None,
+           sort_by: list[Column | str] | None = None) -> DataFrame:
     """Return ``df``; with ``output``, first write it there (overwrite, so a
     rerun with the same parameters replaces the table) and return the
-    written table."""
+    written table. Tables have no order, so a sorted report names its
+    ``sort_by`` and is sorted again after reading."""
     if output is None:
         return df
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(output)
-    return df.sparkSession.read.parquet(output)
+    written = df.sparkSession.read.parquet(output)
+    return written.orderBy(*sort_by) if sort_by else written

@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subsight.operators import (
     analytics, credit, customers, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
@@ -182,7 +183,8 @@ def monthly_credit_summary(spark: SparkSession, root: str, month: str = "2024-05
 
 
 def customer_total_credit(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    return finish(credit.customer_total_credit(load_tables(spark, root)), output)
+    return finish(credit.customer_total_credit(load_tables(spark, root)), output,
+                  sort_by=[F.desc("total_credit"), "id", "currency"])
 
 
 def yearly_credit_added(spark: SparkSession, root: str, region: str = "US", output: str | None = None) -> DataFrame:
@@ -234,12 +236,14 @@ def subscriber_base_by_week(spark: SparkSession, root: str, start: str = "2024-0
 def weekly_kpi(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
                output: str | None = None) -> DataFrame:
     """Weekly KPI sheet (revenue, cancellations, customer bases, churn %)."""
-    return finish(weekly.weekly_kpi(load_tables(spark, root), start, n_weeks), output)
+    return finish(weekly.weekly_kpi(load_tables(spark, root), start, n_weeks), output,
+                  sort_by=[F.desc("week_start_date")])
 
 
 def weekly_revenue_churn(spark: SparkSession, root: str, start: str = "2024-03-04", n_weeks: int = 4,
                          output: str | None = None) -> DataFrame:
-    return finish(weekly.weekly_revenue_churn(load_tables(spark, root), start, n_weeks), output)
+    return finish(weekly.weekly_revenue_churn(load_tables(spark, root), start, n_weeks), output,
+                  sort_by=[F.desc("start_date")])
 
 
 # --- order analytics -------------------------------------------------------

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.schema import SCHEMAS, TABLE_NAMES
-from subsight.session import ensure_utc
+from subsight.session import checkpoint_root, ensure_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -59,6 +59,8 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Tables of the data set under ``root``; pins the session to UTC."""
+    """Tables of the data set under ``root``; pins the session to UTC
+    and makes sure that there is a checkpoint folder."""
     ensure_utc(spark)
+    checkpoint_root(spark)
     return Tables(spark=spark, root=root)

@@ -20,22 +20,25 @@ from subsight.streaming.common import locations, read_current, read_stream, run_
 def charge_stream_hourly_revenue(spark: SparkSession, root: str, output: str | None = None,
                                  checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly count and amount of SUCCESS charges per order region, each
-    charge id counted once; charges are joined to the order table as it is
-    when the stream runs."""
-    sink, ckpt = locations(spark, "charge_stream_hourly_revenue", root, output, checkpoint)
-    charges = (read_stream(spark, root, "charge", max_files_per_trigger)
-               .filter(F.col("status") == "SUCCESS")
-               .select("id", "orderid", "createdat")
-               .dropDuplicates(["id"]))
+    charge id counted once under its earliest createdat.
+
+    The stream keeps one row per charge id. The hourly table is made from these
+    rows and the orders known by then, so a charge that comes before its order
+    is counted as soon as the order is there; it replaces ``<sink>/hourly``."""
+    sink, ckpt = locations(spark, "charges_by_id", root, output, checkpoint)
+    per_id = (read_stream(spark, root, "charge", max_files_per_trigger)
+              .filter(F.col("status") == "SUCCESS")
+              .groupBy("id").agg(F.min(F.struct("createdat", "orderid")).alias("e"))
+              .select("id", F.col("e.createdat").alias("createdat"), F.col("e.orderid").alias("orderid")))
+    run_update_stream(per_id, sink, ckpt, "charge_stream_hourly_revenue")
+    charges = read_current(spark, sink, ["id"], ["createdat", "orderid"], "id bigint, createdat timestamp, orderid bigint")
     orders = read_table(spark, root, "shop_order").select(F.col("id").alias("orderid"), "region", "grandtotalprice")
-    agg = (charges.join(orders, "orderid")
-           .groupBy(F.date_format("createdat", "yyyy-MM-dd HH:00").alias("hour"), "region")
-           .agg(F.count(F.lit(1)).alias("charges"), F.sum("grandtotalprice").alias("amount_minor")))
-    run_update_stream(agg, sink, ckpt, "charge_stream_hourly_revenue")
-    current = read_current(spark, sink, ["hour", "region"], ["charges", "amount_minor"],
-                           "hour string, region string, charges bigint, amount_minor bigint")
-    return current.select("hour", "region", "charges",
-                          to_major(F.coalesce(F.col("amount_minor"), F.lit(0))).alias("net_amount"))
+    hourly = (charges.join(orders, "orderid")
+              .groupBy(F.date_format("createdat", "yyyy-MM-dd HH:00").alias("hour"), "region")
+              .agg(F.count(F.lit(1)).alias("charges"),
+                   to_major(F.coalesce(F.sum("grandtotalprice"), F.lit(0))).alias("net_amount")))
+    hourly.write.mode("overwrite").parquet(f"{sink}/hourly")
+    return spark.read.parquet(f"{sink}/hourly")
 
 
 def cancellation_stream_daily(spark: SparkSession, root: str, output: str | None = None,

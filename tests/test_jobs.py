@@ -2,6 +2,7 @@
 restart; the report batch run writes each partition once and resumes."""
 
 import random
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -63,9 +64,8 @@ def test_report_batch_run_writes_once_and_resumes(spark, tmp_path):
     first = {r["report_name"]: r["rows_written"]
              for r in batch.report_batch_run(spark, root, "2024-06-15", names, out).collect()}
     for name in names:
-        job, param = batch.SUITE[name]
-        kwargs = {param: "2024-06-15"} if param else {}
-        assert first[name] == job(spark, root, **kwargs).count()
+        job, dates = batch.SUITE[name]
+        assert first[name] == job(spark, root, **dates(date(2024, 6, 15))).count()
         part = spark.read.parquet(f"{out}/{name}")
         assert part.filter(F.col("as_of") == "2024-06-15").count() == first[name]
     # A stop after a report's rows but before its completion record: the
@@ -89,3 +89,34 @@ def test_report_batch_run_keeps_other_dates(spark, tmp_path):
     assert a[0]["rows_written"] == b[0]["rows_written"] == 1
     days = {str(r[0]) for r in spark.read.parquet(f"{out}/revenue_to_date").select("as_of").distinct().collect()}
     assert days == {"2024-06-15", "2024-03-01"}
+
+
+def test_report_dates_follow_the_as_of_date(spark, tmp_path):
+    dates = {name: take for name, (_, take) in batch.SUITE.items()}
+    assert dates["weekly_kpi"](date(2024, 6, 15)) == {"start": "2024-05-05", "n_weeks": 5}  # five Sundays
+    assert dates["weekly_kpi"](date(2024, 6, 16)) == {"start": "2024-05-12", "n_weeks": 5}
+    assert dates["weekly_revenue_churn"](date(2024, 12, 1)) == {"start": "2024-10-28", "n_weeks": 4}
+    assert dates["monthly_credit_summary"](date(2024, 1, 31)) == {"month": "2023-12"}
+    root, out = data_dir("odd"), str(tmp_path / "reports")
+    for day in ("2024-06-15", "2024-12-01"):
+        batch.report_batch_run(spark, root, day, ["weekly_revenue_churn"], out)
+    weeks = spark.read.parquet(f"{out}/weekly_revenue_churn").groupBy("as_of").agg(F.min("start_date").alias("first")).collect()
+    assert {str(r["as_of"]): str(r["first"])[:10] for r in weeks} == {"2024-06-15": "2024-05-13", "2024-12-01": "2024-10-28"}
+
+
+def test_completed_reports_of_other_tables_are_written_again(spark, tmp_path):
+    out = str(tmp_path / "reports")
+    rows = [batch.report_batch_run(spark, data_dir(d), "2024-06-15", ["renewals_due"], out).first()["rows_written"]
+            for d in ("odd", "sf0.001")]
+    assert rows[1] == batch.reports.renewals_due(spark, data_dir("sf0.001"), "2024-06-15").count()
+
+
+def test_written_report_keeps_its_order(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that several files are written
+    try:
+        for _ in range(2):  # the second run replaces the first
+            found = batch.reports.customer_total_credit(spark, data_dir("odd"), output=str(tmp_path / "credit")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == batch.reports.customer_total_credit(spark, data_dir("odd")).count()
+    assert found == sorted(found, key=lambda r: (-r["total_credit"], r["id"], r["currency"] or ""))

@@ -54,6 +54,11 @@ def test_charge_stream_restart_counts_each_charge_once(spark, tmp_path):
     # Restarting with no new input changes nothing.
     third = {tuple(r) for r in jobs.charge_stream_hourly_revenue(spark, src, out, ck).collect()}
     assert third == second
+    # The order of charge 12 arrives at last; its charge is counted, once.
+    _write(spark, src, "shop_order", [(99, "SUCCESS", "otp", 500, 500, 0, 0, None, "UK", "GB", "GB", T0)])
+    for _ in range(2):
+        fourth = {tuple(r) for r in jobs.charge_stream_hourly_revenue(spark, src, out, ck).collect()}
+        assert fourth == second | {("2024-05-01 10:00", "UK", 1, Decimal("5.00"))}
 
 
 def test_cancellation_stream_moves_id_to_earliest_day(spark, tmp_path):
