@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 SPACE = "▁"
 PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_PARTS = 100_000
+KEPT_PARTS = 150_000
 LONGEST_KEPT = 64
 ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string()), ("n_corrected", pa.int32())])
 DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()),
@@ -105,22 +106,21 @@ class PieceEncoder:
         parts = [part for part in parts if part != SPACE]
         theirs = self.library.encode([part[1:].replace(SPACE, " ") for part in parts], num_threads=1)
         differing = {part: ids for part, ids in zip(parts, theirs) if ids != found[part]}
-        return {part: np.array(ids, "<u4").tobytes() for part, ids in (found | differing).items()}, set(differing)
+        return {part: struct.pack(f"<{len(ids)}I", *ids) for part, ids in (found | differing).items()}, set(differing)
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, int]]:
         """Per text its ids with begin and end, as little-endian bytes, and the
         number of its parts that the library corrected."""
         cut = [PARTS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         kept = self.kept
-        if len(kept) > KEPT_PARTS:
-            kept.clear()
-        fresh, differing = self.checked(list({p for parts in cut for p in parts if p not in kept}))
+        fresh, differing = self.checked(list({p for parts in cut for p in parts}.difference(kept)))
+        room = len(kept) + len(fresh) <= KEPT_PARTS  # the parts met first include the most frequent ones
         kept.update(fresh)
         begin, end = self.ends
         out = [(begin + b"".join(map(kept.__getitem__, parts)) + end,
                 sum(p in differing for p in parts) if differing else 0) for parts in cut]
         for part in fresh:
-            if len(part) > LONGEST_KEPT or part in differing:
+            if not room or len(part) > LONGEST_KEPT or part in differing:
                 del kept[part]
         return out
 
