@@ -52,7 +52,7 @@ def monthly_revenue_by_region(t: Tables) -> DataFrame:
     """Monthly charged revenue, credit and discount per order region, in local
     currency and converted to the report currency; an order charged twice in
     a month counts twice."""
-    charges = (distinct_charges(t).filter(successful_charge())
+    charges = (t.charge.filter(successful_charge()).select("id", "orderid", "createdat").dropDuplicates(["id"])
                .groupBy("orderid", month_text(F.col("createdat")).alias("month"))
                .agg(F.count(F.lit(1)).alias("n")))
     orders = (t.shop_order.filter(good_order() & F.col("region").isin(*FX_RATES))
