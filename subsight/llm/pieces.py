@@ -1,12 +1,11 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
-A text is cut where a space follows another character; no piece of the
-vocabulary reaches over such a place (checked when the model is loaded), so the
-parts can be encoded one by one. Within a part, an agenda holds every pair of
-adjacent symbols that the vocabulary can join, best score first and leftmost
-first among equals; the best pair is joined and its new neighbours enter the
-agenda, until nothing can be joined. Symbols outside the vocabulary become byte
-pieces.
+A text is cut before spaces and between letters and other characters. No piece
+of the vocabulary reaches over such a place (checked when the model is loaded),
+so the parts can be encoded one by one. Within a part, an agenda holds the score
+of every pair of adjacent symbols; the pair with the best score, the leftmost of
+equals, is joined and its new neighbours enter the agenda, until nothing can be
+joined. Symbols outside the vocabulary become byte pieces.
 
 Parts repeat a great deal, so each worker keeps the ids of those it has met, up
 to a fixed number. All parts that are new in an Arrow batch are also encoded by
@@ -30,8 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SPACE = "▁"
-PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_PARTS = 150_000
+#: Stands before a part that the library encodes, so that its own leading space joins with nothing.
+GUARD = "\n"
+KEPT_PARTS = 300_000
+#: From this length on the agenda is a heap; below, a list of the scores in order is faster.
+LONG_PART = 64
 LONGEST_KEPT = 64
 ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string()), ("n_corrected", pa.int32())])
 DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()),
@@ -46,27 +48,54 @@ class PieceEncoder:
         sp = self.library
         self.ranks = {sp.id_to_piece(i): (-sp.get_score(i), i) for i in range(sp.get_piece_size())
                       if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))}
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ranks):
-            raise ValueError("this vocabulary has pieces that reach over a space; texts can't be cut there")
+        self.scores = {piece: score for piece, (score, _) in self.ranks.items()}
+        letters = "".join(sorted({c for piece in self.ranks for c in piece if c.isalpha()}))
+        self.parts = re.compile(f"{SPACE}*(?:[{letters}]+|[^{letters}{SPACE}]+)|{SPACE}+")
+        if any(GUARD in piece or not self.parts.fullmatch(piece) for piece in self.ranks):
+            raise ValueError("this vocabulary has pieces that reach over a cut; texts can't be encoded in parts")
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.fallback = sp.is_byte(self.bytes[0])
-        self.unknown = sp.unk_id()
+        if not sp.is_byte(self.bytes[0]):
+            raise ValueError("this vocabulary has no byte pieces for symbols outside it")
+        self.guard_ids = len(sp.encode(GUARD))
         self.ends = (np.array([sp.bos_id()], "<u4").tobytes(), np.array([sp.eos_id()], "<u4").tobytes())
         self.kept: dict[str, bytes] = {}
 
     def merge(self, part: str) -> list[int]:
         """Ids of one part, by the agenda of adjacent pairs."""
-        ranks = self.ranks
-        if part in ranks and len(part) == 1:
-            return [ranks[part][1]]
+        ids = []
+        for symbol in self.join_long(part) if len(part) >= LONG_PART else self.join_short(part):
+            if symbol in self.ranks:
+                ids.append(self.ranks[symbol][1])
+            else:
+                ids.extend(self.bytes[b] for b in symbol.encode("utf-8", "surrogatepass"))
+        return ids
+
+    def join_short(self, part: str) -> list[str]:
+        """Symbols of a part; the agenda is the list of its pairs' scores, in order."""
+        score, none = self.scores.get, float("inf")
+        symbols = list(part)
+        agenda = [score(part[i:i + 2], none) for i in range(len(part) - 1)]
+        while agenda and (best := min(agenda)) < none:
+            i = agenda.index(best)
+            symbols[i] = joined = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + joined, none)
+            if i < len(agenda):
+                agenda[i] = score(joined + symbols[i + 1], none)
+        return symbols
+
+    def join_long(self, part: str) -> list[str]:
+        """Symbols of a part of any length; the agenda is a heap of scores and places."""
+        scores = self.scores
         symbols: list[str | None] = list(part)
         after = list(range(1, len(part) + 1))
         before = list(range(-1, len(part) - 1))
         agenda = []
         for i in range(len(part) - 1):
             pair = part[i:i + 2]
-            if pair in ranks:
-                agenda.append((ranks[pair][0], i, pair))
+            if pair in scores:
+                agenda.append((scores[pair], i, pair))
         heapq.heapify(agenda)
         while agenda:
             _, i, joined = heapq.heappop(agenda)
@@ -80,38 +109,26 @@ class PieceEncoder:
             if k < len(symbols):
                 before[k] = i
                 pair = joined + symbols[k]
-                if pair in ranks:
-                    heapq.heappush(agenda, (ranks[pair][0], i, pair))
+                if pair in scores:
+                    heapq.heappush(agenda, (scores[pair], i, pair))
             if (h := before[i]) >= 0:
                 pair = symbols[h] + joined
-                if pair in ranks:
-                    heapq.heappush(agenda, (ranks[pair][0], h, pair))
-        ids = []
-        for symbol in symbols:
-            if symbol is None:
-                continue
-            if symbol in ranks:
-                ids.append(ranks[symbol][1])
-            elif self.fallback:
-                ids.extend(self.bytes[b] for b in symbol.encode("utf-8", "surrogatepass"))
-            else:
-                ids.append(self.unknown)
-        return ids
+                if pair in scores:
+                    heapq.heappush(agenda, (scores[pair], h, pair))
+        return [symbol for symbol in symbols if symbol is not None]
 
     def checked(self, parts: list[str]) -> tuple[dict[str, bytes], set[str]]:
-        """Ids of each part as bytes, and the parts where the library differs.
-        Each part starts with a space sign, which the library adds by itself; a
-        space sign alone can't be given to it."""
+        """Ids of each part as bytes, and the parts where the library differs."""
         found = {part: self.merge(part) for part in parts}
-        parts = [part for part in parts if part != SPACE]
-        theirs = self.library.encode([part[1:].replace(SPACE, " ") for part in parts], num_threads=1)
+        theirs = self.library.encode([GUARD + part.replace(SPACE, " ") for part in parts], num_threads=1)
+        theirs = [ids[self.guard_ids:] for ids in theirs]
         differing = {part: ids for part, ids in zip(parts, theirs) if ids != found[part]}
         return {part: struct.pack(f"<{len(ids)}I", *ids) for part, ids in (found | differing).items()}, set(differing)
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, int]]:
         """Per text its ids with begin and end, as little-endian bytes, and the
         number of its parts that the library corrected."""
-        cut = [PARTS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        cut = [self.parts.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         kept = self.kept
         fresh, differing = self.checked(list({p for parts in cut for p in parts}.difference(kept)))
         room = len(kept) + len(fresh) <= KEPT_PARTS  # the parts met first include the most frequent ones
