@@ -185,8 +185,9 @@ def _with_results(df: DataFrame, text: str, model: bytes, types: pa.StructType,
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            yield pa.array([result(encoder, ids, corrected) for group in _groups(batch)
-                            for ids, corrected in encoder.encode(group)], type=types)
+            done = [pa.array([result(encoder, *found) for found in encoder.encode(group)], type=types)
+                    for group in _groups(batch)]
+            yield pa.concat_arrays(done) if done else pa.array([], type=types)
 
     kept = df.drop(*(field.name for field in types if field.name != text))
     return kept.select("*", encode(F.col(text)).alias("_pieces")).select(*kept.columns, "_pieces.*")
