@@ -138,7 +138,8 @@ def top_product_variants(t: Tables, k: int = 20) -> DataFrame:
     """Per order month, the k variants with the most units on paid orders
     (ties broken by the smaller variant id)."""
     orders = paid_orders(t).select(F.col("id").alias("orderid"), month_text(F.col("createdat")).alias("month"))
-    lines = t.order_variant.dropDuplicates(["id"]).select("orderid", "productvariantid", "quantity")
+    lines = (t.order_variant.join(orders.select("orderid"), "orderid", "left_semi")
+             .dropDuplicates(["id"]).select("orderid", "productvariantid", "quantity"))
     per_variant = (lines.join(orders, "orderid").groupBy("month", "productvariantid")
                    .agg(F.sum("quantity").alias("units"), F.count_distinct("orderid").alias("orders")))
     w = Window.partitionBy("month").orderBy(F.col("units").desc_nulls_last(), F.col("productvariantid"))

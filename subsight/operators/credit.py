@@ -321,7 +321,8 @@ def units_by_region_plan(t: Tables, month: str = "2024-06", open_ended: bool = T
     charged = _charges_per_order(t, when)
     plans = t.catalog_plan.select(F.col("id").alias("planid"), "title")
     orders = t.shop_order.filter(good_order()).select(F.col("id").alias("orderid"), "planid").join(plans, "planid")
-    lines = t.order_variant.groupBy("orderid").agg(F.sum("quantity").alias("q"))
+    lines = (t.order_variant.join(charged.select("orderid"), "orderid", "left_semi")
+             .groupBy("orderid").agg(F.sum("quantity").alias("q")))
     links = t.order_customer.select("orderid", F.col("customerid").alias("id"))
     per_customer = (orders.join(charged, "orderid").join(lines, "orderid").join(links, "orderid")
                     .groupBy("id", "title")

@@ -8,6 +8,8 @@ fan-out is one row per subscription, as in the status view.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from subsight.operators.orders import order_class_rollups_by_status, order_class
 from subsight.operators.subscriptions import (
     last_cancellation_by_customer, last_pause_by_customer, reporting_status, subscription_status_view,
 )
+from subsight.params import PRICE_SPLIT, TAG_CUTOVER
 from subsight.sources.tables import Tables
 
 
@@ -24,11 +27,12 @@ def _region_customers(t: Tables, region: str) -> DataFrame:
             .select(F.col("id").alias("customer_id"), "email", "createdat"))
 
 
-def churn_profile_charged(t: Tables, region: str = "US") -> DataFrame:
+def churn_profile_charged(t: Tables, region: str = "US", cutover: datetime = TAG_CUTOVER,
+                          split: int = PRICE_SPLIT) -> DataFrame:
     """Customers of a region with no trial and at least one renewal among
     their successfully charged orders, one row per subscription (customers
     without a subscription keep one row with NULL status)."""
-    rollups = order_class_rollups_charged(t).filter(
+    rollups = order_class_rollups_charged(t, cutover, split).filter(
         F.col("num_trial_orders").isNull() & (F.col("num_renewal_orders") >= 1))
     status = subscription_status_view(t).select("customer_id", "subscription_status")
     rows = (_region_customers(t, region).join(rollups, "customer_id")
@@ -44,11 +48,12 @@ def churn_profile_charged(t: Tables, region: str = "US") -> DataFrame:
         "last_order", "num_orders", "total_spend")
 
 
-def churn_profile_by_status(t: Tables, region: str = "US") -> DataFrame:
+def churn_profile_by_status(t: Tables, region: str = "US", cutover: datetime = TAG_CUTOVER,
+                            split: int = PRICE_SPLIT) -> DataFrame:
     """Customers of a region with exactly one trial among their good-status
     orders, with last-charge dates per class, one row per subscription;
     a customer without subscription shows as ACTIVE. Sorted by customer id."""
-    rollups = order_class_rollups_by_status(t).filter(F.col("num_trial_orders") == 1)
+    rollups = order_class_rollups_by_status(t, cutover, split).filter(F.col("num_trial_orders") == 1)
     subs = t.subscription.select(F.col("customerid").alias("customer_id"), "status")
     rows = (_region_customers(t, region).join(rollups, "customer_id")
             .join(subs, "customer_id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from subsight.operators import (
     analytics, credit, customers, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
 )
-from subsight.params import PRICE_SPLIT, TAG_CUTOVER
+from subsight.params import PRICE_SPLIT, TAG_CUTOVER, US_TIME_ZONE_REGIONS
 from subsight.plans.common import DEFAULT_AS_OF, finish
 from subsight.sources import ingest
 from subsight.streaming import jobs as streams
@@ -84,9 +84,9 @@ def month_spine(spark: SparkSession, root: str, output: str | None = None) -> Da
 
 
 def cohort_retention_by_plan(spark: SparkSession, root: str, min_month: str = "2018-07",
-                             output: str | None = None) -> DataFrame:
-    """Retention triangle of US time-zone subscriptions with plan counts."""
-    return finish(subscriptions.cohort_retention_by_plan(load_tables(spark, root), min_month), output)
+                             regions: tuple[str, ...] = US_TIME_ZONE_REGIONS, output: str | None = None) -> DataFrame:
+    """Retention triangle of the subscriptions of ``regions`` with plan counts."""
+    return finish(subscriptions.cohort_retention_by_plan(load_tables(spark, root), min_month, regions), output)
 
 
 def otp_only_customers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -102,12 +102,14 @@ def subscribers_by_shipping_country(spark: SparkSession, root: str, exclude_regi
     return finish(subscriptions.subscribers_by_shipping_country(load_tables(spark, root), exclude_region), output)
 
 
-def churn_profile_charged(spark: SparkSession, root: str, region: str = "US", output: str | None = None) -> DataFrame:
-    return finish(profiles.churn_profile_charged(load_tables(spark, root), region), output)
+def churn_profile_charged(spark: SparkSession, root: str, region: str = "US", cutover: datetime = TAG_CUTOVER,
+                          split: int = PRICE_SPLIT, output: str | None = None) -> DataFrame:
+    return finish(profiles.churn_profile_charged(load_tables(spark, root), region, cutover, split), output)
 
 
-def churn_profile_by_status(spark: SparkSession, root: str, region: str = "US", output: str | None = None) -> DataFrame:
-    return finish(profiles.churn_profile_by_status(load_tables(spark, root), region), output)
+def churn_profile_by_status(spark: SparkSession, root: str, region: str = "US", cutover: datetime = TAG_CUTOVER,
+                            split: int = PRICE_SPLIT, output: str | None = None) -> DataFrame:
+    return finish(profiles.churn_profile_by_status(load_tables(spark, root), region, cutover, split), output)
 
 
 # --- credit ----------------------------------------------------------------
