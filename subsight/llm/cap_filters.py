@@ -28,6 +28,8 @@ from subsight.llm.inputs import finite_vector
 from subsight.session import checkpoint_root
 
 SLACK = 0.02
+#: Inner products of vectors and words that are held at a time.
+TOGETHER = 1 << 21
 
 
 @dataclass
@@ -39,39 +41,67 @@ class CapFilters:
     bound: float
 
     @classmethod
-    def plan(cls, dimension: int, rows: int, per_vector: int = 80, per_filter: int = 24, seed: int = 11) -> CapFilters:
-        """Filters such that a random vector exceeds about ``per_vector`` of them
-        and a filter holds about ``per_filter`` of ``rows`` random vectors."""
+    def plan(cls, dimension: int, rows: int, threshold: float = 0.9, target: float = 0.995, per_filter: int = 24,
+             seed: int = 11) -> CapFilters:
+        """Filters that each hold about ``per_filter`` of ``rows`` random vectors,
+        and as many as it takes for two vectors at a cosine of ``threshold`` to share
+        one with probability ``target``. This is tried out on random pairs. In few
+        dimensions more filters may not suffice; then each holds more vectors."""
         random = np.random.default_rng(seed)
         dimension += dimension % 2
-        half = dimension // 2
-        share = min(0.05, per_filter / max(rows, 1))
-        words = int(np.ceil(np.sqrt(per_vector / share)))
         rotation = np.linalg.qr(random.normal(size=(dimension, dimension)))[0]
-        books = tuple(b / np.linalg.norm(b, axis=1, keepdims=True) for b in random.normal(size=(2, words, half)))
-        trial = random.normal(size=(500, dimension))
-        trial /= np.linalg.norm(trial, axis=1, keepdims=True)
-        scores = ((trial[:, :half] @ books[0].T)[:, :, None] + (trial[:, half:] @ books[1][:64].T)[:, None, :]) / np.sqrt(2)
-        return cls(rotation, books, float(np.quantile(scores, 1 - share)))
+        left, right = pairs_at(threshold, dimension, 4000, random)
+        angles = np.linspace(0, np.pi, 200_001)
+        within = np.cumsum(np.sin(angles) ** (dimension - 2))
+        within /= within[-1]  # share of random vectors at no more than each angle from a direction
+        share = max(min(0.05, per_filter / max(rows, 1)), float(np.interp(np.arccos(threshold), angles, within)))
+        while True:
+            bound, missed = float(np.cos(np.interp(share, within, angles))), 2.0
+            for per_vector in (80, 110, 150, 200, 280, 400, 560, 800):
+                words = int(np.ceil(np.sqrt(per_vector / share)))
+                books = tuple(b / np.linalg.norm(b, axis=1, keepdims=True) for b in random.normal(size=(2, words, dimension // 2)))
+                filters = cls(rotation, books, bound)
+                before, missed = missed, 1 - filters.shared(left, right).mean()
+                if missed <= (1 - target) / 2:  # half, since the pairs are a small sample
+                    return filters
+                if missed > 0.8 * before:  # more filters don't help
+                    break
+            share = min(1.0, 2 * share)
+
+    def shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each left unit vector exceeds a filter that the right one exceeds too."""
+        return np.array([len(np.intersect1d(a, b, assume_unique=True)) > 0
+                         for a, b in zip(self.exceeded(left), self.exceeded(right))], bool)
 
     def exceeded(self, units: np.ndarray) -> list[np.ndarray]:
         """Numbers of all filters that each unit vector exceeds."""
         half = len(self.rotation) // 2
-        turned = units @ self.rotation
-        first, second = turned[:, :half] @ self.books[0].T, turned[:, half:] @ self.books[1].T
-        order = np.argsort(-second, axis=1)
-        falling = -np.take_along_axis(second, order, axis=1)
         need = self.bound * np.sqrt(2)
+        together = max(1, TOGETHER // len(self.books[0]))
         out = []
-        for one, two, places in zip(first, falling, order):
-            words = np.flatnonzero(one - two[0] > need)
-            counts = np.searchsorted(two, one[words] - need)
-            ends = np.cumsum(counts)
-            at = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
-            out.append(np.repeat(words, counts) * len(self.books[1]) + places[at])
+        for start in range(0, len(units), together):
+            turned = units[start:start + together] @ self.rotation
+            first, second = turned[:, :half] @ self.books[0].T, turned[:, half:] @ self.books[1].T
+            order = np.argsort(-second, axis=1)
+            falling = -np.take_along_axis(second, order, axis=1)
+            for one, two, places in zip(first, falling, order):
+                words = np.flatnonzero(one - two[0] > need)
+                counts = np.searchsorted(two, one[words] - need)
+                ends = np.cumsum(counts)
+                at = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
+                out.append(np.repeat(words, counts) * len(self.books[1]) + places[at])
         return out
 
 
+def pairs_at(cosine: float, dimension: int, n: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` random pairs of unit vectors at the given cosine."""
+    left, other = random.normal(size=(2, n, dimension))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    other -= np.einsum("ij,ij->i", left, other)[:, None] * left
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return left, cosine * left + np.sqrt(1 - cosine ** 2) * other
+
+
 def unit_vectors(vectors: np.ndarray, dimension: int) -> np.ndarray:
     """Vectors of length one in double precision, padded with zeros."""
     out = np.zeros((len(vectors), dimension))
@@ -87,12 +117,14 @@ def _sketched(payloads: np.ndarray) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def link_near_vectors(vectors: DataFrame, vec_id: str, embedding: str, threshold: float = 0.9) -> DataFrame:
+def link_near_vectors(vectors: DataFrame, vec_id: str, embedding: str, threshold: float = 0.9,
+                      target: float = 0.995) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links`` (other vectors at a
     cosine of ``threshold`` or more), ``component_id`` (smallest id reachable over
     links, its own included) and ``kept`` (whether that is its own id).
 
-    Links are found with high probability, and none is wrong. Vectors that are
+    Two near vectors are found with probability ``target`` at least, however many
+    rows there are, and no link is wrong. Vectors that are
     null, empty, all zero or hold null or non-finite numbers link with nothing.
     Shorter vectors count as padded with zeros. Equal vectors link with each
     other; rows that repeat an id count as linked. A null id gets no component."""
@@ -103,7 +135,7 @@ def link_near_vectors(vectors: DataFrame, vec_id: str, embedding: str, threshold
     classes = (rows.where(usable).groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
                .checkpoint())
     n, dimension = classes.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
-    shared = spark.sparkContext.broadcast(CapFilters.plan(max(dimension, 2), n))
+    shared = spark.sparkContext.broadcast(CapFilters.plan(max(dimension, 2), n, threshold, target))
     width = dimension + dimension % 2
 
     def filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

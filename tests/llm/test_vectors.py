@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from subsight.llm.cap_filters import link_near_vectors
+from subsight.llm.cap_filters import CapFilters, link_near_vectors
 from subsight.llm.voronoi_join import best_products
 
 SCHEMA = "vec_id bigint, v array<double>, score string"
@@ -37,8 +37,22 @@ def test_best_products_of_few_rows(spark, rows, results):
     assert best_products(df.where("vec_id = 0"), df, "vec_id", "v").count() == results
 
 
-def test_near_vectors_match_brute_force(spark):
-    v = _vectors(2)
+@pytest.mark.parametrize("width, rows", [(64, 50_000), (64, 1_000_000), (8, 1_000_000), (3, 1000)])
+def test_near_pairs_share_a_filter_however_many_rows(width, rows):
+    random = np.random.default_rng(7)
+    filters = CapFilters.plan(width, rows)
+    v, other = random.normal(size=(2, 2000, len(filters.rotation)))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    other -= (v * other).sum(1, keepdims=True) * v
+    near = 0.9 * v + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    found = [len(np.intersect1d(a, b)) > 0 for start in range(0, 2000, 100)
+             for a, b in zip(filters.exceeded(v[start:start + 100]), filters.exceeded(near[start:start + 100]))]
+    assert np.mean(found) >= 0.99
+
+
+@pytest.mark.parametrize("width", [3, 8])
+def test_near_vectors_match_brute_force(spark, width):
+    v = _vectors(2, width=width)
     v[5] = 0
     df = spark.createDataFrame([(i, x.tolist(), "own") for i, x in enumerate(v)] + UNUSABLE, SCHEMA)
     found = {r["vec_id"]: r for r in link_near_vectors(df, "vec_id", "v").collect()}
