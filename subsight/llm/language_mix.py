@@ -23,7 +23,10 @@ from subsight.llm.inputs import sampled
 GRAMS = 1 << 16
 UNDETERMINED = "und"
 SLICE = 1 << 20
-TOGETHER = 1 << 18
+#: Characters times languages that are compared at a time, unless one text has more.
+TOGETHER = 1 << 20
+#: Languages that a task counts at a time.
+COUNTED = 100
 _letters: list[np.ndarray] = []
 
 
@@ -61,93 +64,113 @@ def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``likelihood``: for each trigram and language, its probability there in
-    units of its mean probability over all languages."""
+    """Trigram probabilities of each language: ``floor`` for any trigram, and more
+    for those seen in training. What they have more, and in which language, stands
+    in ``extra`` and ``owner``, for trigram g from ``begin[g]`` to ``begin[g + 1]``."""
     languages: list[str]
-    likelihood: np.ndarray
-
-    def mixtures(self, texts: list[str | None], most: int = 3, penalty: float = 1.0,
-                 rounds: int = 12) -> np.ndarray:
+    floor: np.ndarray
+    begin: np.ndarray
+    owner: np.ndarray
+    extra: np.ndarray
+
+    @classmethod
+    def from_counts(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
+        """counts: for each language its trigrams and how often each was seen."""
+        totals = np.array([0.1 * GRAMS + n.sum() for _, n in counts.values()], float)
+        grams = np.concatenate([np.empty(0, np.uint16), *(g for g, _ in counts.values())])
+        extra = np.concatenate([np.empty(0, np.float32), *((n / total).astype(np.float32) for (_, n), total in zip(counts.values(), totals))])
+        owner = np.repeat(np.arange(len(counts), dtype=np.int32), [len(g) for g, _ in counts.values()])
+        order = np.argsort(grams, kind="stable")
+        begin = np.concatenate([[0], np.cumsum(np.bincount(grams, minlength=GRAMS))])
+        return cls(list(counts), 0.1 / totals, begin, owner[order], extra[order])
+
+    def mixtures(self, texts: list[str | None], penalty: float = 1.0, rounds: int = 12) -> np.ndarray:
         """Proportions of each language (rows: texts); all zero without letters."""
         grams = [trigrams(text) for text in texts]
-        shares = np.zeros((len(texts), len(self.languages)), np.float32)
+        shares = np.zeros((len(texts), len(self.languages)))
         rows = np.array([i for i, (ids, _) in enumerate(grams) if len(ids)], int)
         if not len(rows) or not self.languages:
             return shares
-        sizes = np.array([len(grams[i][0]) for i in rows])
-        p = self.likelihood[np.concatenate([grams[i][0] for i in rows])]
-        weight = np.concatenate([grams[i][1] for i in rows])
-        start = np.cumsum(sizes) - sizes
-        total = np.add.reduceat(weight, start)
-        full = np.full((len(rows), p.shape[1]), 1 / p.shape[1], np.float32)
-        full, _ = self._maximise(p, weight, start, sizes, total, full, rounds)
+        ids = np.concatenate([grams[i][0] for i in rows]).astype(np.int64)
+        weight = np.concatenate([grams[i][1] for i in rows]).astype(float)
+        doc = np.repeat(np.arange(len(rows)), [len(grams[i][0]) for i in rows])
+        total = np.bincount(doc, weight)
+        known = self.begin[ids + 1] - self.begin[ids]
+        place = np.repeat(np.arange(len(ids)), known)
+        at = np.arange(len(place)) + np.repeat(self.begin[ids] - np.cumsum(known) + known, known)
+        owner, extra = self.owner[at], self.extra[at]
+        full, _ = self._maximise(weight, doc, place, owner, extra, np.full((len(rows), len(self.languages)), 1 / len(self.languages)), rounds)
         order = np.argsort(-full, axis=1, kind="stable")
-        best, best_score = None, None
+        best, best_score = np.zeros_like(full), np.full(len(rows), -np.inf)
         going = np.arange(len(rows))
-        for k in range(1, min(most, p.shape[1]) + 1):
-            at = np.repeat(np.isin(np.arange(len(rows)), going), sizes)
-            own_sizes = sizes[going]
-            own_start = np.cumsum(own_sizes) - own_sizes
-            allowed = np.zeros((len(going), p.shape[1]), np.float32)
+        for k in range(1, len(self.languages) + 1):
+            allowed = np.zeros((len(going), len(self.languages)))
             np.put_along_axis(allowed, order[going, :k], 1 / k, axis=1)
-            found, fit = self._maximise(p[at], weight[at], own_start, own_sizes, total[going], allowed,
-                                        rounds if k > 1 else 0)
+            found, fit = self._maximise(weight, doc, place, owner, extra, allowed, rounds if k > 1 else 0)
             score = fit - penalty * k * np.log(total[going] + 1)
-            if best is None:
-                best, best_score = found, score
-                continue
             better = score > best_score[going]
-            going = going[better]
+            if not better.all():  # go on with the texts that gained
+                stay = better[doc]
+                inside = stay[place]
+                place, owner, extra = (np.cumsum(stay) - 1)[place[inside]], owner[inside], extra[inside]
+                weight, doc = weight[stay], (np.cumsum(better) - 1)[doc[stay]]
+                going = going[better]
             best[going], best_score[going] = found[better], score[better]
             if not len(going):
                 break
         shares[rows] = best
         return shares
 
-    @staticmethod
-    def _maximise(p, weight, start, sizes, total, shares, rounds):
-        """Expectation-maximisation of the proportions; also the log-likelihood."""
-        for _ in range(rounds):
-            expected = np.einsum("ij,ij->i", p, np.repeat(shares, sizes, axis=0))
-            shares = shares * np.add.reduceat(p * (weight / expected)[:, None], start) / total[:, None]
-        expected = np.einsum("ij,ij->i", p, np.repeat(shares, sizes, axis=0))
-        return shares, np.add.reduceat(weight * np.log(expected), start)
-
-
-def learn_languages(docs: DataFrame, doc_id: str, text: str, lang: str,
-                    rows_per_language: int = 1000, most_languages: int = 200) -> LanguageModel:
+    def _maximise(self, weight, doc, place, owner, extra, shares, rounds):
+        """Expectation-maximisation of the proportions; also the log-likelihood.
+
+        weight and doc: for each trigram of each text, its count and the text;
+        place, owner and extra: the trigram, language and value of each ``extra``."""
+        cell = doc[place] * shares.shape[1] + owner
+        used = shares.ravel()[cell] > 0
+        place, cell, extra = place[used], cell[used], extra[used]
+        total = np.bincount(doc, weight, len(shares))[:, None]
+        for step in range(rounds + 1):
+            expected = np.bincount(place, extra * shares.ravel()[cell], len(weight)) + (shares @ self.floor)[doc]
+            if step < rounds:
+                ratio = weight / expected
+                gained = np.bincount(cell, extra * ratio[place], shares.size).reshape(shares.shape)
+                shares = shares * (gained + np.bincount(doc, ratio, len(shares))[:, None] * self.floor) / total
+        return shares, np.bincount(doc, weight * np.log(expected), len(shares))
+
+
+def learn_languages(docs: DataFrame, doc_id: str, text: str, lang: str, rows_per_language: int = 1000,
+                    most_languages: int = 200) -> LanguageModel:
     """Learns from about ``rows_per_language`` rows of each of the
     ``most_languages`` commonest labels. Rows without a text or label are left out."""
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sizes = (labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect())
-    if not sizes:
-        return LanguageModel([], np.ones((GRAMS, 0), np.float32))
-    share = F.create_map(*[F.lit(v) for r in sizes for v in (r["lang"], min(1.0, rows_per_language / r["count"]))])
-    sample = labelled.where(sampled(F.col("id"), F.coalesce(share[F.col("lang")], F.lit(0.0))))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "lang").limit(most_languages)
+    sample = labelled.join(F.broadcast(sizes), "lang").where(sampled(F.col("id"), F.lit(rows_per_language) / F.col("rows")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for language, own in counts.items():
+                grams = np.flatnonzero(own)
+                yield pd.DataFrame({"lang": language, "gram": grams.astype(np.int32), "n": own[grams]})
+            counts.clear()
+
         for batch in batches:
             for language, text in zip(batch["lang"], batch["text"]):
+                if language not in counts and len(counts) == COUNTED:
+                    yield from counted()
                 grams, n = trigrams(text)
                 own = counts.setdefault(language, np.zeros(GRAMS, np.int64))
                 own[grams] += n.astype(np.int64)
-        for language, own in counts.items():
-            grams = np.flatnonzero(own)
-            yield pd.DataFrame({"lang": language, "gram": grams.astype(np.int32), "n": own[grams]})
-
-    counted = sample.mapInPandas(count, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    by_language = counted.groupBy("lang").agg(F.collect_list(F.struct("gram", "n")).alias("grams")).orderBy("lang")
-    languages, columns = [], []
-    for row in by_language.toLocalIterator():
-        counts = np.full(GRAMS, 0.1)
-        grams = np.array(row["grams"], np.int64).reshape(-1, 2)
-        counts[grams[:, 0]] += grams[:, 1]
-        languages.append(row["lang"])
-        columns.append(counts / counts.sum())
-    p = np.stack(columns, axis=1) if columns else np.ones((GRAMS, 0))
-    return LanguageModel(languages, (p / p.mean(axis=1, keepdims=True)).astype(np.float32) if columns else p)
+        yield from counted()
+
+    counted = (sample.select("lang", "text").mapInPandas(count, "lang string, gram int, n bigint")
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    by_language = counted.groupBy("lang").agg(F.collect_list("gram").alias("grams"), F.collect_list("n").alias("n")).orderBy("lang")
+    return LanguageModel.from_counts({row["lang"]: (np.array(row["grams"], np.uint16), np.array(row["n"], np.int64))
+                                      for row in by_language.toLocalIterator()})
 
 
 def identify_languages(docs: DataFrame, text: str, model: LanguageModel) -> DataFrame:
@@ -167,7 +190,7 @@ def identify_languages(docs: DataFrame, text: str, model: LanguageModel) -> Data
             while start < len(texts):
                 end, size = start, 0
                 while end < len(texts) and (end == start or size < TOGETHER):
-                    size += len(texts[end] or "")
+                    size += (len(texts[end] or "") + 1) * len(languages)
                     end += 1
                 for share in shared.value.mixtures(texts[start:end]):
                     best = int(share.argmax()) if len(share) else 0

@@ -58,6 +58,23 @@ def test_languages_and_mixtures(spark):
     assert set(shares) == {"en", "de"} and 0.6 < shares["en"] < 0.9
 
 
+def _invented(language, n, seed):
+    """Made-up words that only this language has."""
+    own = random.Random(language)
+    words = ["".join(own.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)]
+    return " ".join(random.Random(seed).choices(words, k=n))
+
+
+def test_all_languages_of_a_text_are_found(spark):
+    names = [f"l{i}" for i in range(8)]
+    df = spark.createDataFrame([(i, _invented(lang, 80, i), "x", lang) for i in range(5) for lang in names], SCHEMA)
+    model = language_mix.learn_languages(df, "doc_id", "text", "lang")
+    mixed = spark.createDataFrame([(" ".join(_invented(lang, 100, 9) for lang in names[:5]),)], "text string")
+    found = language_mix.identify_languages(mixed, "text", model).first()
+    assert set(found["lang_mix"]) == set(names[:5]) and all(0.15 < x < 0.25 for x in found["lang_mix"].values())
+    assert found["score"] == max(found["lang_mix"].values())
+
+
 def test_languages_without_training_rows(spark):
     df = spark.createDataFrame(ODD, SCHEMA)
     model = language_mix.learn_languages(df.limit(0), "doc_id", "text", "lang")
