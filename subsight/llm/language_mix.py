@@ -139,13 +139,12 @@ class LanguageModel:
         return shares, np.bincount(doc, weight * np.log(expected), len(shares))
 
 
-def learn_languages(docs: DataFrame, doc_id: str, text: str, lang: str, rows_per_language: int = 1000,
-                    most_languages: int = 200) -> LanguageModel:
-    """Learns from about ``rows_per_language`` rows of each of the
-    ``most_languages`` commonest labels. Rows without a text or label are left out."""
+def learn_languages(docs: DataFrame, doc_id: str, text: str, lang: str, rows_per_language: int = 1000) -> LanguageModel:
+    """Learns every label from about ``rows_per_language`` of its rows. Rows
+    without a text or label are left out."""
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "lang").limit(most_languages)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     sample = labelled.join(F.broadcast(sizes), "lang").where(sampled(F.col("id"), F.lit(rows_per_language) / F.col("rows")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -75,6 +75,13 @@ def test_all_languages_of_a_text_are_found(spark):
     assert found["score"] == max(found["lang_mix"].values())
 
 
+def test_every_label_is_learned(spark):
+    names = [f"l{i}" for i in range(230)]
+    df = spark.createDataFrame([(i, _invented(lang, 60, i), "x", lang) for i, lang in enumerate(names)], SCHEMA)
+    model = language_mix.learn_languages(df, "doc_id", "text", "lang")
+    assert all(r["lang_pred"] == r["lang"] for r in language_mix.identify_languages(df, "text", model).collect())
+
+
 def test_languages_without_training_rows(spark):
     df = spark.createDataFrame(ODD, SCHEMA)
     model = language_mix.learn_languages(df.limit(0), "doc_id", "text", "lang")
