@@ -38,9 +38,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Takes nine tenths of the words, mixed to the language weights, no document twice."""
-    mixed = source_mix.mix_sources(docs, "doc_id", "text", jobs.source_tree(), {"lang": jobs.LANGUAGE_WEIGHTS}, total_share=0.9)
-    return mixed.select(docs.columns)
+    """Mixes languages to their weights and the sources of each evenly. Every
+    document is there at least once; those of scarce languages and sources are
+    repeated, up to four rows in all."""
+    tree = {name: level for name, level in jobs.source_tree().items() if name != "length"}
+    mixed = source_mix.mix_sources(docs, "doc_id", "text", tree, {"lang": jobs.LANGUAGE_WEIGHTS}, total_share=None, epochs=4)
+    return mixed.withColumn("_time", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -30,15 +30,31 @@ def word_count(text: Column) -> Column:
     return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")
 
 
+def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
+    found = F.lit(1.0)
+    for value, given in weights.get(level, {}).items():
+        found = F.when(F.col(level) == str(value), float(given)).otherwise(found)
+    return found
+
+
+def budget_for_all(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]) -> float:
+    """The smallest budget that gives each leaf its ``words`` at least once.
+    leaves: as for ``leaf_budgets``, with ``words``."""
+    for level in levels:
+        leaves = leaves.where(_weight(level, weights) > 0)
+    nodes = leaves.select(*levels, "capacity", F.col("words").alias("need"))
+    for depth in reversed(range(len(levels))):
+        above, weight = levels[:depth], _weight(levels[depth], weights)
+        unit = F.max(F.col("need") / weight).over(Window.partitionBy(*above))
+        nodes = (nodes.withColumn("need", F.least("capacity", weight * unit)).groupBy(*above)
+                 .agg(F.sum("capacity").alias("capacity"), F.sum("need").alias("need")))
+    return nodes.first()["need"] or 0.0
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], total: float) -> DataFrame:
     """leaves: one row per leaf with ``capacity``, the most that it can give.
     Adds ``budget``. A value that ``weights`` doesn't list for its level weighs 1."""
-    def weight(level: str) -> Column:
-        found = F.lit(1.0)
-        for value, given in weights.get(level, {}).items():
-            found = F.when(F.col(level) == str(value), float(given)).otherwise(found)
-        return found
-
+    weight = lambda level: _weight(level, weights)
     parents = None
     for level in levels:
         leaves = leaves.where(weight(level) > 0)  # what is left out must not count as its parents' capacity
@@ -57,14 +73,15 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
 
 def mix_sources(docs: DataFrame, doc_id: str, text: str, levels: dict[str, Column],
-                weights: dict[str, dict[str, float]], total_share: float = 1.0, epochs: int = 1, seed: int = 0) -> DataFrame:
+                weights: dict[str, dict[str, float]], total_share: float | None = 1.0, epochs: int = 1, seed: int = 0) -> DataFrame:
     """The documents of the mix with all their columns and ``repeats``, how often
     each is taken (1 to ``epochs``).
 
     levels: the tree from its top, as names and expressions over ``docs``; nulls
     count as "unknown". weights: for each level the weight of its values among
     siblings; unlisted ones weigh 1, and 0 leaves a value out. The budget is
-    ``total_share`` of all words of ``docs``. A leaf's words stay within its
+    ``total_share`` of all words of ``docs``; None gives the smallest budget by
+    which each document that isn't left out is taken at least once. A leaf's words stay within its
     budget and miss it by less than one document. Null and empty texts count one
     word. Rows that are equal in id and text are taken or left together."""
     spark = docs.sparkSession
@@ -74,7 +91,10 @@ def mix_sources(docs: DataFrame, doc_id: str, text: str, levels: dict[str, Colum
     row_key = F.xxhash64(F.col(doc_id), F.col(text))
     slim = docs.select(*keys, row_key.alias("row_key"), word_count(F.col(text)).alias("words")).checkpoint()
     leaves = slim.groupBy(*names).agg(F.sum("words").cast("double").alias("words")).withColumn("capacity", F.col("words") * epochs)
-    total = total_share * (leaves.agg(F.sum("words")).first()[0] or 0)
+    if total_share is None:
+        total = budget_for_all(leaves, names, weights)
+    else:
+        total = total_share * (leaves.agg(F.sum("words")).first()[0] or 0)
     budgets = (leaf_budgets(leaves, names, weights, total).join(leaves, names)
                .withColumn("full", F.floor(F.col("budget") / F.col("words") + 1e-9).cast("int"))
                .withColumn("open", F.col("budget") - F.col("full") * F.col("words")).select(*names, "full", "open").checkpoint())
