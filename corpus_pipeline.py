@@ -32,9 +32,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    links = lsh_forest.link_near_texts(docs, "doc_id", "text")
-    return docs.join(links.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies, that with the smallest id. Ids
+    may be null or repeated: rows are told apart by a number of their own, which is
+    written out first so that it stays the same."""
+    path = os.path.join(checkpoint_root(spark), f"rows-{uuid.uuid4().hex}")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    links = lsh_forest.link_near_texts(rows, "_row", "text").select("_row", "component_id")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
+    kept = rows.select("_row", "doc_id").join(links, "_row").groupBy("component_id").agg(first)
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -19,3 +19,10 @@ def test_mix_keeps_all_documents_and_meets_the_weights(spark):
     assert mixed.select("doc_id").distinct().count() == 1000 and mixed.columns == docs.columns
     rows = {r["lang"]: r["count"] for r in mixed.groupBy("lang").count().collect()}
     assert rows["en"] == 600 and all(299 <= rows[lang] <= 300 for lang in ("de", "fr", "es"))
+
+
+def test_near_copies_go_whatever_their_ids(spark):
+    rows = [(1, _words(1)), (1, _words(1)), (None, _words(2)), (None, _words(2)), (3, _words(3)), (4, _words(3)), (4, _words(4)), (7, _words(5)), (6, _words(5))]
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], SCHEMA)
+    found = [(r["doc_id"], r["text"]) for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert len(found) == 5 and set(found) == {(1, _words(1)), (None, _words(2)), (3, _words(3)), (4, _words(4)), (6, _words(5))}
