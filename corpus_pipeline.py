@@ -19,10 +19,10 @@ from subsight.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leaves out texts without a letter and those where no language prevails."""
+    """Leaves out texts in which no language can be determined. Texts in several languages stay."""
     model = language_mix.learn_languages(docs, "doc_id", "text", "lang")
     found = language_mix.identify_languages(docs.withColumn("_text", F.col("text")), "_text", model)
-    return found.where((F.col("lang_pred") != language_mix.UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
+    return found.where(F.col("lang_pred") != language_mix.UNDETERMINED).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_near_copies_go_whatever_their_ids(spark):
     docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], SCHEMA)
     found = [(r["doc_id"], r["text"]) for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
     assert len(found) == 5 and set(found) == {(1, _words(1)), (None, _words(2)), (3, _words(3)), (4, _words(4)), (6, _words(5))}
+
+
+def test_texts_in_several_languages_stay(spark, tmp_path):
+    parts = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "qrstuvwx"}
+    rows = [(i, _words(i, letters=letters), lang, "web") for i in range(5) for lang, letters in parts.items()]
+    mixed = " ".join(_words(9, letters=letters) for letters in parts.values())
+    docs = spark.createDataFrame([*rows, (50, mixed, None, "web"), (51, "12 !", None, "web")], SCHEMA)
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2, 3, 4, 50}
