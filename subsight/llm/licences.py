@@ -28,6 +28,9 @@ MORE_NOTICES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("gpl-2", "gnu general public license version 2", "licensed under the gnu general public license version 2"),
     ("gpl-3", "gnu general public license version 3", "licensed under the gnu general public license version 3"),
+    *((f"gpl-{n}", f"gnu general public license as published by the free software foundation {either}version {n}",
+       f"under the terms of the gnu general public license as published by the free software foundation {either}version {n} of the license")
+      for n in (2, 3) for either in ("", "either ")),
     ("isc", "permission to use copy modify and or distribute this", "permission to use copy modify and or distribute this software for any purpose"),
     ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy",

@@ -118,7 +118,9 @@ def test_licences_match_a_plain_search(spark):
     # Made-up texts around real licence phrases.
     texts = ["Released UNDER the\nMIT License. again under the mit license", "Apache License, Version 2.0 and CC BY-NC 4.0",
              "cc by nccc by", "under the under the mit license", "mit license under", "GNU General Public License, version 3.",
-             "über the mit license", "CC-BY-NC"]
+             "über the mit license", "CC-BY-NC",
+             "# under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or",
+             "the GNU General Public License as published by the Free Software Foundation; version 2 of the License."]
     df = spark.createDataFrame([(i, t, "x", "en") for i, t in enumerate(texts)] + ODD, SCHEMA)
     for row in licences.scan_licences(df, "text").collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), row["text"] or ""))
@@ -130,7 +132,7 @@ def test_licences_match_a_plain_search(spark):
         assert row["base_labels"] == ",".join(sorted({p[1] for p in places}))
         assert set(row["base_labels"].split(",")) - {""} <= set(row["labels"].split(","))
         assert (row["score"] > 0) == bool(row["labels"]) and row["score"] <= 1
-        assert row["doc_id"] != 5 or row["labels"] == "gpl-3"
+        assert row["labels"] == {5: "gpl-3", 8: "gpl-3", 9: "gpl-2"}.get(row["doc_id"], row["labels"])
 
 
 @pytest.mark.parametrize("job", [lambda df: licences.scan_licences(df, "text"), lambda df: lsh_forest.link_near_texts(df, "doc_id", "text"),
