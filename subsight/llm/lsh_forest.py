@@ -1,11 +1,9 @@
-"""Near-duplicate texts: a Jaccard join on word n-grams through an LSH forest.
-
-Each text is a set of five-word shingles with a row of minhashes. Every tree of
-the forest orders the texts by its own stretch of that row, so texts with a
-common prefix stand together in the tree's trie. Two texts are candidates if they
-share a prefix in any tree. Matching starts with whole stretches and shortens the
-prefix, value by value, until a pair at the threshold is found with the target
-probability.
+"""Near-duplicate texts: a Jaccard join on word n-grams by MinHash bands.
+
+Each text is a set of five-word shingles with a row of minhashes, cut into
+stretches of equal length. Two texts are candidates if any of their stretches
+begin with the same values. How many values must agree is the same for all texts:
+the most by which a pair at the threshold is found with the target probability.
 
 Texts with equal sets are one class from the start. Candidates whose minhashes
 agree well enough are gathered, and every pair among them is verified exactly on
