@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subsight.llm import (cap_filters, language_mix, licences, lsh_forest, pieces, quality, row_shuffle, source_mix,
-                          voronoi_join)
+from subsight.llm import (cap_filters, language_mix, licences, lsh_forest, main_text, pieces, prefix_trie, quality,
+                          ranked_search, row_shuffle, source_mix, voronoi_join)
 from subsight.llm.inputs import finite_vector, held_out, read_table
 
 
@@ -93,3 +93,24 @@ def training_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licences that each document names or quotes, and where."""
     return licences.scan_licences(read_table(spark, root, "documents").select("doc_id", "text"), "text").drop("text")
+
+
+def conversation_beginnings(spark: SparkSession, root: str) -> DataFrame:
+    """The trie of all conversations, stored in fives: each takes up to eight first
+    turns from the first conversation of its five, and its own turns after these."""
+    conv = F.col("conv")
+    return prefix_trie.build_trie(read_table(spark, root, "conversations"), "conv_id", "turn", "role", "text",
+                                  base=conv - conv % 5, head=F.crc32(conv.cast("string").cast("binary")) % 9)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to find leaked passages."""
+    return ranked_search.rank_documents(read_table(spark, root, "documents"), "doc_id", "text",
+                                        read_table(spark, root, "benchmark"), "item_id", "text")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract_text(pages, "html", main_text.learn_layouts(spark)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
