@@ -2,11 +2,12 @@
 
 A filter is a direction; it holds the vectors whose cosine with it exceeds a
 bound. Two vectors at a small angle exceed the same filters far more often than
-others do. The directions form a product code: a vector is cut into sections
+others do. The directions form product codes: a vector is cut into sections
 (after a random rotation), each section has a small random code book, and every
 combination of one word from each book is a direction. All directions that a
 vector exceeds are listed from the sections' inner products, sorted, without
-trying the others.
+trying the others. Several small codes with rotations of their own need far fewer
+filters than a large one, in which some vectors exceed hardly any.
 
 Vectors that share a filter are compared by an 8-bit sketch; those that are near
 are gathered, and every pair among them is then verified in double precision.
@@ -30,42 +31,42 @@ from subsight.session import checkpoint_root
 SLACK = 0.02
 #: Inner products of vectors and words that are held at a time.
 TOGETHER = 1 << 21
+MOST_CODES = 64
 
 
 @dataclass
 class CapFilters:
-    """``books``: two code books of unit vectors for the halves of a rotated
-    vector; ``bound``: the cosine that a vector must exceed."""
-    rotation: np.ndarray
-    books: tuple[np.ndarray, np.ndarray]
+    """``codes``: for each product code a rotation and two code books of unit vectors,
+    for the halves of a rotated vector; ``bound``: the cosine that a vector must exceed."""
+    codes: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     bound: float
 
     @classmethod
-    def plan(cls, dimension: int, rows: int, threshold: float = 0.9, target: float = 0.995, per_filter: int = 24,
-             seed: int = 11) -> CapFilters:
-        """Filters that each hold about ``per_filter`` of ``rows`` random vectors,
-        and as many as it takes for two vectors at a cosine of ``threshold`` to share
-        one with probability ``target``. This is tried out on random pairs. In few
-        dimensions more filters may not suffice; then each holds more vectors."""
+    def plan(cls, dimension: int, rows: int, threshold: float = 0.9, target: float = 0.995, per_filter: int = 1000,
+             per_code: int = 3, seed: int = 11) -> CapFilters:
+        """Filters that each hold about ``per_filter`` of ``rows`` random vectors, in
+        codes of which a vector exceeds about ``per_code`` filters each. There are as many
+        codes as it takes for two vectors at a cosine of ``threshold`` to share a filter with
+        probability ``target``. This is tried out on random pairs. In few dimensions
+        more codes may not suffice; then each filter holds more vectors."""
         random = np.random.default_rng(seed)
         dimension += dimension % 2
-        rotation = np.linalg.qr(random.normal(size=(dimension, dimension)))[0]
         left, right = pairs_at(threshold, dimension, 4000, random)
         angles = np.linspace(0, np.pi, 200_001)
         within = np.cumsum(np.sin(angles) ** (dimension - 2))
         within /= within[-1]  # share of random vectors at no more than each angle from a direction
         share = max(min(0.05, per_filter / max(rows, 1)), float(np.interp(np.arccos(threshold), angles, within)))
         while True:
-            bound, missed = float(np.cos(np.interp(share, within, angles))), 2.0
-            for per_vector in (80, 110, 150, 200, 280, 400, 560, 800):
-                words = int(np.ceil(np.sqrt(per_vector / share)))
-                books = tuple(b / np.linalg.norm(b, axis=1, keepdims=True) for b in random.normal(size=(2, words, dimension // 2)))
-                filters = cls(rotation, books, bound)
-                before, missed = missed, 1 - filters.shared(left, right).mean()
-                if missed <= (1 - target) / 2:  # half, since the pairs are a small sample
-                    return filters
-                if missed > 0.8 * before:  # more filters don't help
-                    break
+            bound = float(np.cos(np.interp(share, within, angles)))
+            words = int(np.ceil(np.sqrt(per_code / share)))
+            codes, missed = [], np.ones(len(left), bool)
+            while len(codes) < MOST_CODES:
+                rotation = np.linalg.qr(random.normal(size=(dimension, dimension)))[0]
+                books = (b / np.linalg.norm(b, axis=1, keepdims=True) for b in random.normal(size=(2, words, dimension // 2)))
+                codes.append((rotation, *books))
+                missed[missed] = ~cls(codes[-1:], bound).shared(left[missed], right[missed])
+                if missed.mean() <= (1 - target) / 2:  # half, since the pairs are a small sample
+                    return cls(codes, bound)
             share = min(1.0, 2 * share)
 
     def shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,13 +76,18 @@ class CapFilters:
 
     def exceeded(self, units: np.ndarray) -> list[np.ndarray]:
         """Numbers of all filters that each unit vector exceeds."""
-        half = len(self.rotation) // 2
+        found = [self._exceeded(units, *code) for code in self.codes]
+        filters = [len(first) * len(second) for _, first, second in self.codes]
+        return [np.concatenate([numbers + at for numbers, at in zip(own, np.cumsum([0, *filters]))]) for own in zip(*found)]
+
+    def _exceeded(self, units: np.ndarray, rotation: np.ndarray, first_book: np.ndarray, second_book: np.ndarray) -> list[np.ndarray]:
+        half = len(rotation) // 2
         need = self.bound * np.sqrt(2)
-        together = max(1, TOGETHER // len(self.books[0]))
+        together = max(1, TOGETHER // len(first_book))
         out = []
         for start in range(0, len(units), together):
-            turned = units[start:start + together] @ self.rotation
-            first, second = turned[:, :half] @ self.books[0].T, turned[:, half:] @ self.books[1].T
+            turned = units[start:start + together] @ rotation
+            first, second = turned[:, :half] @ first_book.T, turned[:, half:] @ second_book.T
             order = np.argsort(-second, axis=1)
             falling = -np.take_along_axis(second, order, axis=1)
             for one, two, places in zip(first, falling, order):
@@ -89,7 +95,7 @@ class CapFilters:
                 counts = np.searchsorted(two, one[words] - need)
                 ends = np.cumsum(counts)
                 at = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
-                out.append(np.repeat(words, counts) * len(self.books[1]) + places[at])
+                out.append(np.repeat(words, counts) * len(second_book) + places[at])
         return out
 
 

@@ -41,7 +41,7 @@ def test_best_products_of_few_rows(spark, rows, results):
 def test_near_pairs_share_a_filter_however_many_rows(width, rows):
     random = np.random.default_rng(7)
     filters = CapFilters.plan(width, rows)
-    v, other = random.normal(size=(2, 2000, len(filters.rotation)))
+    v, other = random.normal(size=(2, 2000, len(filters.codes[0][0])))
     v /= np.linalg.norm(v, axis=1, keepdims=True)
     other -= (v * other).sum(1, keepdims=True) * v
     near = 0.9 * v + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)
