@@ -195,7 +195,7 @@ def identify_languages(docs: DataFrame, text: str, model: LanguageModel) -> Data
                     best = int(share.argmax()) if len(share) else 0
                     known = len(share) and share[best] > 0
                     out.append((languages[best] if known else UNDETERMINED, min(1.0, float(share[best])) if known else 0.0,
-                                {languages[i]: float(share[i]) for i in np.flatnonzero(share > 0.001)} if known else {}))
+                                {languages[i]: float(share[i]) for i in np.flatnonzero(share > 0)} if known else {}))
                 start = end
             yield pd.DataFrame(out, columns=["lang_pred", "score", "lang_mix"])
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from subsight.llm.inputs import sampled
 
 PIECE = 1024
-PIECES_PER_TEXT = 6
 DICTIONARY = 110 << 10
 
 
@@ -79,8 +78,8 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str,
-                  rows_per_label: int = 3000) -> QualityModel:
-    """Learns from about ``rows_per_label`` labelled texts of each label (1 good,
+                  rows_per_label: int = 1000) -> QualityModel:
+    """Learns from about ``rows_per_label`` whole texts of each label (1 good,
     0 bad). Three quarters of them give the dictionaries, the rest the
     calibration. Without texts of both labels every text gets the same score."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(
@@ -98,8 +97,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, la
         for batch in batches:
             for good, text in zip(batch["good"], batch["text"]):
                 data = text.encode("utf-8", "surrogatepass")
-                starts = np.unique(np.linspace(0, max(0, len(data) - PIECE), PIECES_PER_TEXT).astype(int) // PIECE * PIECE)
-                yield pd.DataFrame({"good": good, "piece": [data[i:i + PIECE] for i in starts]})
+                yield pd.DataFrame({"good": good, "piece": [data[i:i + PIECE] for i in range(0, len(data), PIECE)]})
 
     found = sample.where("teaches").select("good", "text").mapInPandas(pieces, "good int, piece binary").toPandas()
     found = found.sort_values("piece").sample(frac=1, random_state=0)
