@@ -18,44 +18,53 @@ from subsight.llm.inputs import read_table
 from subsight.session import checkpoint_root
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """All columns as one, ``_row``, so that no result of a stage can take the place of an input column."""
+    return docs.select(F.struct("*").alias("_row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leaves out texts in which no language can be determined. Texts in several languages stay."""
+    """Leaves out texts in which no language can be determined, null and empty ones
+    among them. Texts in several languages stay, and so does every column."""
     model = language_mix.learn_languages(docs, "doc_id", "text", "lang")
-    found = language_mix.identify_languages(docs.withColumn("_text", F.col("text")), "_text", model)
-    return found.where(F.col("lang_pred") != language_mix.UNDETERMINED).select(docs.columns)
+    found = language_mix.identify_languages(packed(docs), "_row.text", model)
+    return found.where(F.col("lang_pred") != language_mix.UNDETERMINED).select("_row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leaves out texts that resemble those labelled as bad."""
+    """Leaves out texts that resemble those labelled as bad. Null and empty texts go by
+    the share of good labels; without labels of both kinds all texts get one score. All columns stay."""
     model = quality.learn_quality(docs, read_table(spark, root, "labels"), "doc_id", "text", "quality")
-    return quality.score_quality(docs, "text", model).where("predicted = 1").select(docs.columns)
+    return quality.score_quality(packed(docs), "_row.text", model).where("predicted = 1").select("_row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one row of each group of near copies, that with the smallest id. Ids
     may be null or repeated: rows are told apart by a number of their own, which is
-    written out first so that it stays the same."""
+    written out first so that it stays the same. Null and empty texts and all columns stay."""
     path = os.path.join(checkpoint_root(spark), f"rows-{uuid.uuid4().hex}")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    packed(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    links = lsh_forest.link_near_texts(rows, "_row", "text").select("_row", "component_id")
-    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
-    kept = rows.select("_row", "doc_id").join(links, "_row").groupBy("component_id").agg(first)
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    links = lsh_forest.link_near_texts(rows, "number", "_row.text").select("number", "component_id")
+    doc_id = F.col("_row.doc_id")
+    first = F.min_by("number", F.struct(doc_id.isNull(), doc_id, "number")).alias("number")
+    kept = rows.join(links, "number").groupBy("component_id").agg(first)
+    return rows.join(kept, "number", "left_semi").select("_row.*")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mixes languages to their weights and the sources of each evenly. Every
     document is there at least once; those of scarce languages and sources are
-    repeated, up to four rows in all."""
-    tree = {name: level for name, level in jobs.source_tree().items() if name != "length"}
-    mixed = source_mix.mix_sources(docs, "doc_id", "text", tree, {"lang": jobs.LANGUAGE_WEIGHTS}, total_share=None, epochs=4)
-    return mixed.withColumn("_time", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
+    repeated, up to four rows in all. Null languages and sources count as unknown ones; all columns stay."""
+    tree = {"lang": F.col("_row.lang"), "source": F.col("_row.source")}
+    mixed = source_mix.mix_sources(packed(docs), "_row.doc_id", "_row.text", tree, {"lang": jobs.LANGUAGE_WEIGHTS}, total_share=None, epochs=4)
+    return mixed.select("_row", F.explode(F.sequence(F.lit(1), "repeats"))).select("_row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Adds the token ids of each whole text."""
-    return pieces.encode_texts(docs, "text", jobs.piece_model()).drop("decoded", "n_corrected")
+    """Adds ``ids``, the token ids of each whole text, in place of a column of that name.
+    A null text counts as empty."""
+    return pieces.encode_ids(docs, "text", jobs.piece_model())
 
 
 STAGES = [
@@ -69,7 +78,8 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Applies all stages to the documents of ``root``. What each one returns is
-    written to a new folder beside the checkpoints, so a stage is never repeated."""
+    written to a new folder beside the checkpoints, so a stage is never repeated.
+    Without documents the result is empty."""
     folder = os.path.join(checkpoint_root(spark), f"corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, root, "documents")
     for number, (_, stage) in enumerate(STAGES):

@@ -36,6 +36,7 @@ KEPT_PARTS = 300_000
 LONG_PART = 64
 LONGEST_KEPT = 64
 ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string()), ("n_corrected", pa.int32())])
+IDS = pa.struct([("ids", pa.list_(pa.int32()))])
 DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()),
                      ("n_corrected", pa.int32())])
 
@@ -185,9 +186,10 @@ def _with_results(df: DataFrame, text: str, model: bytes, types: pa.StructType,
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            done = [pa.array([result(encoder, *found) for found in encoder.encode(group)], type=types)
-                    for group in _groups(batch)]
-            yield pa.concat_arrays(done) if done else pa.array([], type=types)
+            for group in _groups(batch):
+                texts = list(dict.fromkeys(group))  # repeated rows often follow each other
+                done = {text: result(encoder, *found) for text, found in zip(texts, encoder.encode(texts))}
+                yield pa.array([done[text] for text in group], type=types)
 
     kept = df.drop(*(field.name for field in types if field.name != text))
     return kept.select("*", encode(F.col(text)).alias("_pieces")).select(*kept.columns, "_pieces.*")
@@ -201,6 +203,11 @@ def encode_texts(df: DataFrame, text: str, model: bytes) -> DataFrame:
         "ids": np.frombuffer(ids, "<i4"), "decoded": encoder.decode(ids), "n_corrected": corrected})
 
 
+def encode_ids(df: DataFrame, text: str, model: bytes) -> DataFrame:
+    """Adds only ``ids``, as ``encode_texts`` does. Nothing is decoded."""
+    return _with_results(df, text, model, IDS, lambda encoder, ids, corrected: {"ids": np.frombuffer(ids, "<i4")})
+
+
 def token_digests(df: DataFrame, text: str, model: bytes) -> DataFrame:
     """Adds the number of ids and digests of the ids (as little-endian 32-bit
     integers) and of the decoded text, so that runs can be compared without
