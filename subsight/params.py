@@ -41,6 +41,9 @@ PLAN_COLUMNS = (
     (18, "biannual_vitamin"),
 )
 
+# Months between the renewals of each plan; plans that aren't listed renew monthly.
+PLAN_MONTHS = {15: 3, 16: 3, 17: 6, 18: 6, 20: 12}
+
 # Multipliers from each region's currency to the report currency.
 FX_RATES = {"US": Decimal("1"), "SE": Decimal("0.12"), "UK": Decimal("1.36"),
             "EU": Decimal("1.1")}

@@ -6,13 +6,15 @@ Every job reads the raw tables under ``root`` with their declared schemas
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators import (
-    analytics, credit, customers, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
+    analytics, credit, customers, grants, history, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
 )
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER, US_TIME_ZONE_REGIONS
 from subsight.plans.common import DEFAULT_AS_OF, finish
@@ -37,6 +39,11 @@ def duplicate_account_emails(spark: SparkSession, root: str, output: str | None
     return finish(customers.duplicate_account_emails(load_tables(spark, root)), output)
 
 
+def merge_duplicate_accounts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Merge accounts of the same person; the map and the rewritten tables go to ``output``."""
+    return customers.merge_duplicate_accounts(load_tables(spark, root), output or ingest.default_output(spark, "merged_accounts", root))
+
+
 # --- orders ----------------------------------------------------------------
 
 def good_order_charges(spark: SparkSession, root: str, status_set: str = "five",
@@ -203,6 +210,36 @@ def units_by_region_plan(spark: SparkSession, root: str, month: str = "2024-06",
     return finish(credit.units_by_region_plan(load_tables(spark, root), month, open_ended), output)
 
 
+def credit_grant_ageing(spark: SparkSession, root: str, as_of: datetime | date | str = "2025-01-01",
+                        output: str | None = None) -> DataFrame:
+    """What is left of each store-credit grant, how old it is and when it was used up."""
+    return finish(grants.credit_grant_ageing(load_tables(spark, root), as_of), output)
+
+
+def credit_liability_by_region_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(grants.credit_liability_by_region_month(load_tables(spark, root)), output)
+
+
+# --- subscription history --------------------------------------------------
+
+def subscription_state_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Dated periods of every subscription's status and plan. With ``store``, the
+    history kept there is brought up to date with the log rows of ``root`` that it
+    lacks; otherwise it is built anew and written to a folder of its own."""
+    t = load_tables(spark, root)
+    store = store or f"{ingest.default_output(spark, 'subscription_history', root)}/{uuid.uuid4().hex}"
+    return history.with_record_match(history.update_history(spark, t.subscription_log, store), t.subscription)
+
+
+def subscriber_movement_by_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
+                                output: str | None = None) -> DataFrame:
+    return finish(history.subscriber_movement_by_week(load_tables(spark, root), start, n_weeks), output)
+
+
+def subscription_mrr_by_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return finish(history.subscription_mrr_by_month(load_tables(spark, root)), output)
+
+
 # --- weekly ----------------------------------------------------------------
 
 def new_customers_by_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
@@ -211,13 +248,13 @@ def new_customers_by_week(spark: SparkSession, root: str, start: str = "2024-05-
 
 
 def revenue_by_charge_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
-                           output: str | None = None) -> DataFrame:
-    return finish(weekly.revenue_by_charge_week(load_tables(spark, root), start, n_weeks), output)
+                           fx: dict[str, Decimal] | None = None, output: str | None = None) -> DataFrame:
+    return finish(weekly.revenue_by_charge_week(load_tables(spark, root), start, n_weeks, fx), output)
 
 
 def revenue_by_order_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
-                          output: str | None = None) -> DataFrame:
-    return finish(weekly.revenue_by_order_week(load_tables(spark, root), start, n_weeks), output)
+                          fx: dict[str, Decimal] | None = None, output: str | None = None) -> DataFrame:
+    return finish(weekly.revenue_by_order_week(load_tables(spark, root), start, n_weeks, fx), output)
 
 
 def cancellations_by_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
@@ -236,9 +273,9 @@ def subscriber_base_by_week(spark: SparkSession, root: str, start: str = "2024-0
 
 
 def weekly_kpi(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
-               output: str | None = None) -> DataFrame:
+               fx: dict[str, Decimal] | None = None, output: str | None = None) -> DataFrame:
     """Weekly KPI sheet (revenue, cancellations, customer bases, churn %)."""
-    return finish(weekly.weekly_kpi(load_tables(spark, root), start, n_weeks), output,
+    return finish(weekly.weekly_kpi(load_tables(spark, root), start, n_weeks, fx), output,
                   sort_by=[F.desc("week_start_date")])
 
 

@@ -38,9 +38,13 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("usertype", S)),
     "pause_log": _struct(("customersubscriptionid", L), ("createdat", TS)),
     "catalog_plan": _struct(("id", I), ("title", S)),
+    "subscription_log": _struct(("id", L), ("customersubscriptionid", L), ("status", S), ("planid", I),
+                                ("orderid", L), ("createdat", TS)),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables that are exported whole each time; the subscription log only grows,
+# and operators.history brings its own store up to date.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "subscription_log")
 
 # Columns that must be present for a row to be usable: the first column
 # (the row's own key), the reference a child row cannot live without, and

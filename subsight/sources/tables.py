@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subsight.schema import SCHEMAS, TABLE_NAMES
+from subsight.schema import SCHEMAS
 from subsight.session import checkpoint_root, ensure_utc
 
 
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class Tables:
-    """The ten raw tables of one data set, read lazily with declared schemas.
+    """The raw tables of one data set, read lazily with declared schemas.
 
     Operators take a ``Tables`` and pick the tables they need; a DataFrame is
     only a plan, so unused tables cost nothing. ``Tables.from_frames`` wraps
@@ -52,7 +52,7 @@ class Tables:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
-        unknown = set(frames) - set(TABLE_NAMES)
+        unknown = set(frames) - set(SCHEMAS)
         if unknown:
             raise KeyError(f"unknown tables: {sorted(unknown)}")
         return cls(spark=spark, root=None, frames=dict(frames))
