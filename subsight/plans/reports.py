@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators import (
-    analytics, credit, customers, grants, history, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
+    analytics, credit, customers, forecast, grants, history, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
 )
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER, US_TIME_ZONE_REGIONS
 from subsight.plans.common import DEFAULT_AS_OF, finish
@@ -382,8 +382,29 @@ def churn_risk_model(spark: SparkSession, root: str, run_dir: str | None = None,
                      days: int = models.EARLY_DAYS) -> DataFrame:
     """Train the churn-risk model on subscriptions whose id is not a multiple
     of ten and return the scores of the others. The model, the scores and
-    the holdout area under the ROC curve are saved under ``run_dir``."""
-    return models.train_churn_model(load_tables(spark, root), run_dir, days).scores
+    the holdout area under the ROC curve are saved under ``run_dir``. Without one, they
+    go to the model store of ``root``, whose current model ``churn_risk_scores_live`` uses."""
+    t, store = load_tables(spark, root), ingest.default_output(spark, "churn_risk_model", root)
+    run = models.train_churn_model(t, run_dir or f"{store}/{uuid.uuid4().hex}", days)
+    if run_dir is None and days == models.EARLY_DAYS:
+        models.publish_model(spark, store, run.model_path)
+    return run.scores
+
+
+def churn_risk_scores_live(spark: SparkSession, root: str, as_of: datetime | date | str = "2024-07-01",
+                           store: str | None = None, output: str | None = None) -> DataFrame:
+    """The retention team's call list: live subscriptions by their risk of cancellation.
+    It is written to ``output``. The model comes from ``store`` and is trained only if that has none."""
+    t = load_tables(spark, root)
+    model = models.stored_model(t, store or ingest.default_output(spark, "churn_risk_model", root))
+    return finish(models.live_churn_scores(t, model, as_of), output or ingest.default_output(spark, "churn_call_list", root),
+                  sort_by=["call_rank"])
+
+
+def weekly_revenue_forecast(spark: SparkSession, root: str, as_of: datetime | date | str = "2024-07-01", horizon: int = 8,
+                            output: str | None = None) -> DataFrame:
+    """Each region's revenue in the coming weeks, forecast and real."""
+    return finish(forecast.weekly_revenue_forecast(load_tables(spark, root), as_of, horizon), output)
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str, as_of: datetime | date | str = DEFAULT_AS_OF,
