@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from subsight.functions.money import to_major
 from subsight.sources.tables import read_table
-from subsight.streaming.common import locations, read_current, read_stream, run_update_stream
+from subsight.streaming.common import locations, read_stream, run_update_stream
 
 
 def charge_stream_hourly_revenue(spark: SparkSession, root: str, output: str | None = None,
@@ -30,8 +30,7 @@ def charge_stream_hourly_revenue(spark: SparkSession, root: str, output: str | N
               .filter(F.col("status") == "SUCCESS")
               .groupBy("id").agg(F.min(F.struct("createdat", "orderid")).alias("e"))
               .select("id", F.col("e.createdat").alias("createdat"), F.col("e.orderid").alias("orderid")))
-    run_update_stream(per_id, sink, ckpt, "charge_stream_hourly_revenue")
-    charges = read_current(spark, sink, ["id"], ["createdat", "orderid"], "id bigint, createdat timestamp, orderid bigint")
+    charges = run_update_stream(per_id, sink, ["id"], ckpt, "charge_stream_hourly_revenue")
     orders = read_table(spark, root, "shop_order").select(F.col("id").alias("orderid"), "region", "grandtotalprice")
     hourly = (charges.join(orders, "orderid")
               .groupBy(F.date_format("createdat", "yyyy-MM-dd HH:00").alias("hour"), "region")
@@ -56,8 +55,7 @@ def cancellation_stream_daily(spark: SparkSession, root: str, output: str | None
               .select("id", F.struct("createdat", who.alias("who")).alias("e"))
               .groupBy("id").agg(F.min("e").alias("e"))
               .select("id", F.col("e.createdat").alias("createdat"), F.col("e.who").alias("who")))
-    run_update_stream(per_id, sink, ckpt, "cancellation_stream_daily")
-    current = read_current(spark, sink, ["id"], ["createdat", "who"], "id bigint, createdat timestamp, who string")
+    current = run_update_stream(per_id, sink, ["id"], ckpt, "cancellation_stream_daily")
     return (current.groupBy(F.date_format("createdat", "yyyy-MM-dd").alias("day"), "who")
             .agg(F.count(F.lit(1)).alias("cancellations")))
 
@@ -76,8 +74,6 @@ def credit_balance_stream(spark: SparkSession, root: str, output: str | None = N
            .agg(F.coalesce(F.sum(F.when(v > 0, v)), F.lit(0)).alias("granted"),
                 F.coalesce(-F.sum(F.when(v < 0, v)), F.lit(0)).alias("used"),
                 F.count(F.lit(1)).alias("entries"), F.max("createdat").alias("last_entry_at")))
-    run_update_stream(agg, sink, ckpt, "credit_balance_stream")
-    current = read_current(spark, sink, ["customer_id"], ["granted", "used", "entries", "last_entry_at"],
-                           "customer_id bigint, granted bigint, used bigint, entries bigint, last_entry_at timestamp")
+    current = run_update_stream(agg, sink, ["customer_id"], ckpt, "credit_balance_stream")
     return current.select("customer_id", "granted", "used", (F.col("granted") - F.col("used")).alias("balance"),
                           "entries", "last_entry_at")

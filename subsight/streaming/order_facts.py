@@ -5,17 +5,16 @@ The three inputs are read as file streams and unioned into one stream;
 each micro-batch is merged by ``foreachBatch``, and the streaming
 checkpoint records which input files each batch consumed. Per batch:
 
-1. the batch's rows are appended to three stores, one folder per batch id
-   (overwritten when a batch is replayed after a restart);
-2. the orders the batch touches are recomputed from the stores;
-3. their fact rows are written to ``facts/batch_id=<n>``.
-
-The current table is the latest fact row per order. Every fact column is
-insensitive to repeated rows and to arrival order (minimum customer id,
-distinct charge counts, earliest/latest times), so any split of the input
-into batches, in any order, with restarts, gives the same table. Charges or
-links that arrive before their order are kept in the stores and counted
-when the order arrives.
+1. its rows are added to those stored for the same parts of the order ids,
+   each distinct row once;
+2. the facts of these parts are made anew from the stored rows.
+
+Both tables are split by a hash of the order id, so a small batch reads and
+rewrites little. Every fact column is insensitive to repeated rows and to
+arrival order (minimum customer id, distinct charge counts, earliest/latest
+times), so any split of the input into batches, in any order, with restarts,
+gives the same table. Charges or links that arrive before their order are
+stored and counted when the order arrives.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.session import checkpoint_root
-from subsight.streaming.common import read_stream
+from subsight.streaming.common import KeyedTable, read_stream, touched_parts
 
 FACT_COLUMNS = ["customer_id", "status", "grandtotalprice", "region", "createdat", "charges",
                 "successful_charges", "first_success_at", "last_charge_at"]
@@ -67,24 +66,16 @@ def compute_facts(orders: DataFrame, links: DataFrame, charges: DataFrame) -> Da
             .select("order_id", *FACT_COLUMNS))
 
 
-class _Merge:
-    def __init__(self, state: str):
-        self.state = state
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            for kind in ("order", "link", "charge"):
-                (batch.filter(F.col("kind") == kind).drop("kind")
-                 .write.mode("overwrite").parquet(f"{self.state}/store/{kind}/batch_id={batch_id}"))
-            touched = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-            stores = {k: spark.read.parquet(f"{self.state}/store/{k}").drop("batch_id")
-                      .join(touched, "order_id", "left_semi") for k in ("order", "link", "charge")}
-            facts = compute_facts(stores["order"], stores["link"], stores["charge"])
-            facts.write.mode("overwrite").parquet(f"{self.state}/facts/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+def merge_orders(rows: KeyedTable, facts: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Add one batch of tagged rows to ``rows`` and bring the facts of their parts up to date."""
+    batch = rows.with_part(batch.where(F.col("order_id").isNotNull())).persist()
+    try:
+        parts = touched_parts(batch)
+        rows.replace(rows.read(parts, batch_id).unionByName(batch.drop("part")).distinct(), parts, batch_id)
+        stored = rows.read(parts, batch_id + 1)
+        facts.replace(compute_facts(*[stored.where(F.col("kind") == kind) for kind in ("order", "link", "charge")]), parts, batch_id)
+    finally:
+        batch.unpersist()
 
 
 def order_facts_upsert(spark: SparkSession, root: str, state: str | None = None, checkpoint: str | None = None,
@@ -102,22 +93,13 @@ def order_facts_upsert(spark: SparkSession, root: str, state: str | None = None,
                     order_id="orderid", customerid="customerid")
     charges = _tagged(read_stream(spark, root, "charge", max_files_per_trigger), "charge",
                       order_id="orderid", charge_id="id", status="status", createdat="createdat")
+    rows = KeyedTable(spark, f"{state}/rows", ["order_id"], ", ".join(f"{name} {dtype}" for name, dtype in _UNION))
+    facts = KeyedTable(spark, f"{state}/facts", ["order_id"], FACT_SCHEMA)
     query = (orders.unionByName(links).unionByName(charges).writeStream
-             .foreachBatch(_Merge(state))
+             .foreachBatch(lambda batch, batch_id: merge_orders(rows, facts, batch, batch_id))
              .option("checkpointLocation", checkpoint)
              .queryName("order_facts_upsert")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return _current_facts(spark, state)
-
-
-def _current_facts(spark: SparkSession, state: str) -> DataFrame:
-    try:
-        log = spark.read.parquet(f"{state}/facts")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], FACT_SCHEMA)
-        raise
-    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*FACT_COLUMNS), F.col("batch_id")).alias("v"))
-    return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in FACT_COLUMNS])
+    return facts.read()

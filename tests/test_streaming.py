@@ -8,6 +8,7 @@ import pytest
 from subsight.plans.oracles import report_sql
 from subsight.schema import SCHEMAS
 from subsight.streaming import jobs
+from subsight.streaming.common import KeyedTable
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -83,3 +84,16 @@ def test_credit_stream_upserts_balances(spark, tmp_path):
     _write(spark, src, "credit_log", [(4, 7, None, 0, T0 + dt.timedelta(hours=1)), (2, 7, 3, -200, T0)])
     second = [tuple(r) for r in jobs.credit_balance_stream(spark, src, out, ck).collect()]
     assert second == [(7, 500, 200, 300, 3, T0 + dt.timedelta(hours=1))]
+
+
+def test_a_batch_reads_and_writes_only_the_parts_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, v string", parts=16)
+    batch = lambda rows: spark.createDataFrame(rows, table.schema)
+    table.upsert(batch([(i, "old") for i in range(200)]), 0)
+    for _ in range(2):  # the second time as after a restart
+        table.upsert(batch([(5, "new"), (500, "new")]), 1)
+        assert {tuple(r) for r in table.read().collect()} == {(i, "old") for i in range(200) if i != 5} | {(5, "new"), (500, "new")}
+    assert 1 <= list(table.versions().values()).count(1) <= 2
+    assert table.read(before=1).count() == 200
+    table.upsert(batch([]), 2)
+    assert table.read().count() == 201
