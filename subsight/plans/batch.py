@@ -90,7 +90,7 @@ def report_batch_run(spark: SparkSession, root: str, as_of: date | str = DEFAULT
         if done is None:
             job, dates = SUITE[name]
             target = f"{out}/{name}/as_of={day.isoformat()}"
-            job(spark, root, **dates(day)).write.mode("overwrite").parquet(target)
+            job(spark, root, output=target, **dates(day))
             done = spark.read.parquet(target).count()
             (spark.createDataFrame([(done, root)], "rows_written bigint, root string").coalesce(1)
              .write.mode("overwrite").parquet(f"{out}/_completed/report={name}/as_of={day.isoformat()}"))

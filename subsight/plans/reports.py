@@ -1,7 +1,8 @@
 """Jobs of the report suite, one per report or building block.
 
 Every job reads the raw tables under ``root`` with their declared schemas
-(UTC session time zone) and returns the report DataFrame.
+(UTC session time zone) and returns the report DataFrame. With ``output`` it is
+also written there; jobs marked ``written`` have a default folder for that.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from subsight.operators import (
     analytics, credit, customers, forecast, grants, history, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
 )
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER, US_TIME_ZONE_REGIONS
-from subsight.plans.common import DEFAULT_AS_OF, finish
+from subsight.plans.common import DEFAULT_AS_OF, finish, written
 from subsight.sources import ingest
 from subsight.streaming import jobs as streams
 from subsight.streaming import order_facts
@@ -26,6 +27,7 @@ from subsight.sources.tables import load_tables
 
 # --- customers -------------------------------------------------------------
 
+@written
 def valid_customer_tiers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every shopper flagged basic-, standard- and strict-valid."""
     return finish(customers.valid_customer_tiers(load_tables(spark, root)), output)
@@ -56,6 +58,7 @@ def revenue_between(spark: SparkSession, root: str, from_day: date | str = date(
     return finish(orders.revenue_between(load_tables(spark, root), from_day, to_day), output)
 
 
+@written
 def revenue_to_date(spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF,
                     output: str | None = None) -> DataFrame:
     """Revenue from 1 January of the as-of year to the day before."""
@@ -90,12 +93,14 @@ def month_spine(spark: SparkSession, root: str, output: str | None = None) -> Da
     return finish(subscriptions.month_spine(load_tables(spark, root)), output)
 
 
+@written
 def cohort_retention_by_plan(spark: SparkSession, root: str, min_month: str = "2018-07",
                              regions: tuple[str, ...] = US_TIME_ZONE_REGIONS, output: str | None = None) -> DataFrame:
     """Retention triangle of the subscriptions of ``regions`` with plan counts."""
     return finish(subscriptions.cohort_retention_by_plan(load_tables(spark, root), min_month, regions), output)
 
 
+@written
 def otp_only_customers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     return finish(subscriptions.otp_only_customers(load_tables(spark, root)), output)
 
@@ -104,6 +109,7 @@ def customer_order_subscription(spark: SparkSession, root: str, output: str | No
     return finish(subscriptions.customer_order_subscription(load_tables(spark, root)), output)
 
 
+@written
 def subscribers_by_shipping_country(spark: SparkSession, root: str, exclude_region: str = "US",
                                     output: str | None = None) -> DataFrame:
     return finish(subscriptions.subscribers_by_shipping_country(load_tables(spark, root), exclude_region), output)
@@ -141,6 +147,7 @@ def credit_used_by_region_month(spark: SparkSession, root: str, active_since: st
     return finish(credit.credit_used_by_region_month(load_tables(spark, root), active_since, used_from, used_to), output)
 
 
+@written
 def outstanding_credit_by_month(spark: SparkSession, root: str, active_since: str = "2021-01",
                                 used_from: str = "2021-01", used_to: str = "2024-05",
                                 output: str | None = None) -> DataFrame:
@@ -171,6 +178,7 @@ def order_outcomes_by_customer(spark: SparkSession, root: str, region: str = "UK
     return finish(credit.order_outcomes_by_customer(load_tables(spark, root), region, since), output)
 
 
+@written
 def credit_overuse_by_customer(spark: SparkSession, root: str, region: str = "UK",
                                since: date | str = "2022-03-11", output: str | None = None) -> DataFrame:
     return finish(credit.credit_overuse_by_customer(load_tables(spark, root), region, since), output)
@@ -186,16 +194,19 @@ def credit_added_by_region_month(spark: SparkSession, root: str, month: str = "2
     return finish(credit.credit_added_by_region_month(load_tables(spark, root), month), output)
 
 
+@written
 def monthly_credit_summary(spark: SparkSession, root: str, month: str = "2024-05",
                            output: str | None = None) -> DataFrame:
     return finish(credit.monthly_credit_summary(load_tables(spark, root), month), output)
 
 
+@written
 def customer_total_credit(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     return finish(credit.customer_total_credit(load_tables(spark, root)), output,
                   sort_by=[F.desc("total_credit"), "id", "currency"])
 
 
+@written
 def yearly_credit_added(spark: SparkSession, root: str, region: str = "US", output: str | None = None) -> DataFrame:
     return finish(credit.yearly_credit_added(load_tables(spark, root), region), output)
 
@@ -205,6 +216,7 @@ def credit_balance_as_of(spark: SparkSession, root: str, as_of: datetime | date
     return finish(credit.credit_balance_as_of(load_tables(spark, root), as_of), output)
 
 
+@written
 def units_by_region_plan(spark: SparkSession, root: str, month: str = "2024-06", open_ended: bool = True,
                          output: str | None = None) -> DataFrame:
     return finish(credit.units_by_region_plan(load_tables(spark, root), month, open_ended), output)
@@ -242,31 +254,37 @@ def subscription_mrr_by_month(spark: SparkSession, root: str, output: str | None
 
 # --- weekly ----------------------------------------------------------------
 
+@written
 def new_customers_by_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
                           output: str | None = None) -> DataFrame:
     return finish(weekly.new_customers_by_week(load_tables(spark, root), start, n_weeks), output)
 
 
+@written
 def revenue_by_charge_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
                            fx: dict[str, Decimal] | None = None, output: str | None = None) -> DataFrame:
     return finish(weekly.revenue_by_charge_week(load_tables(spark, root), start, n_weeks, fx), output)
 
 
+@written
 def revenue_by_order_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
                           fx: dict[str, Decimal] | None = None, output: str | None = None) -> DataFrame:
     return finish(weekly.revenue_by_order_week(load_tables(spark, root), start, n_weeks, fx), output)
 
 
+@written
 def cancellations_by_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
                           output: str | None = None) -> DataFrame:
     return finish(weekly.cancellations_by_week(load_tables(spark, root), start, n_weeks), output)
 
 
+@written
 def otp_only_base_by_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
                           output: str | None = None) -> DataFrame:
     return finish(weekly.otp_only_base_by_week(load_tables(spark, root), start, n_weeks), output)
 
 
+@written
 def subscriber_base_by_week(spark: SparkSession, root: str, start: str = "2024-05-05", n_weeks: int = 5,
                             output: str | None = None) -> DataFrame:
     return finish(weekly.subscriber_base_by_week(load_tables(spark, root), start, n_weeks), output)
@@ -279,6 +297,7 @@ def weekly_kpi(spark: SparkSession, root: str, start: str = "2024-05-05", n_week
                   sort_by=[F.desc("week_start_date")])
 
 
+@written
 def weekly_revenue_churn(spark: SparkSession, root: str, start: str = "2024-03-04", n_weeks: int = 4,
                          output: str | None = None) -> DataFrame:
     return finish(weekly.weekly_revenue_churn(load_tables(spark, root), start, n_weeks), output,
@@ -430,6 +449,7 @@ def orphan_reference_report(spark: SparkSession, root: str, output: str | None =
     return finish(quality.orphan_reference_report(load_tables(spark, root)), output)
 
 
+@written
 def table_column_profile(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     return finish(quality.table_column_profile(load_tables(spark, root)), output)
 
