@@ -3,7 +3,7 @@
 A bounded sample of vectors serves as pivots. Every candidate belongs to the cell
 of its closest pivot, and each cell is summed up by the distances of its closest
 members. From these summaries follows, for each query, a score that its k-th best
-candidate reaches at least; queries of a cell share the lowest such score and the
+candidate reaches at least; asking rows of a cell share the lowest such score and the
 cell's radius. A candidate is sent only to the groups of cells in which it could
 still reach that score, and each group is solved locally, in blocks of bounded
 size, so that a cell with a large share of all rows spreads over many tasks.
@@ -64,7 +64,7 @@ def _cell_members(rows: DataFrame, pivots: np.ndarray, keep: int) -> np.ndarray:
     return out
 
 
-def _place_queries(queries: DataFrame, pivots: np.ndarray, members: np.ndarray, k: int) -> DataFrame:
+def _place_asking(asking: DataFrame, pivots: np.ndarray, members: np.ndarray, k: int) -> DataFrame:
     """Adds to each query its cell, its distance from the pivot and the score
     that its k-th best candidate reaches at least. One member more than k is
     looked at, since one of them may be the query itself."""
@@ -80,11 +80,11 @@ def _place_queries(queries: DataFrame, pivots: np.ndarray, members: np.ndarray,
             floor = floor - SLACK * (1 + length * np.abs(pivots).sum(1).max())
             yield batch.assign(cell=distances.argmin(1), radius=distances.min(1), least=floor)
 
-    return queries.mapInPandas(place, "id bigint, v array<double>, cell int, radius double, least double")
+    return asking.mapInPandas(place, "id bigint, v array<double>, cell int, radius double, least double")
 
 
 def _group_cells(sizes: np.ndarray, pivots: np.ndarray) -> list[list[int]]:
-    """For each cell with queries the groups that they are dealt to: cells that
+    """For each cell with asking rows the groups that they are dealt to: cells that
     lie close together share a group up to its size, a larger cell gets several."""
     centred = pivots - pivots.mean(0)
     along = centred @ np.linalg.svd(centred, full_matrices=False)[2][0]
@@ -102,7 +102,7 @@ def _group_cells(sizes: np.ndarray, pivots: np.ndarray) -> list[list[int]]:
     return groups
 
 
-def best_products(queries: DataFrame, candidates: DataFrame, vec_id: str, vector: str, k: int = 5,
+def best_products(asking: DataFrame, candidates: DataFrame, vec_id: str, vector: str, k: int = 5,
                   most_pivots: int = 64) -> DataFrame:
     """For each query the ``k`` candidates with the highest inner product, ties
     to the smaller id: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
@@ -117,14 +117,14 @@ def best_products(queries: DataFrame, candidates: DataFrame, vec_id: str, vector
     checkpoint_root(spark)
     part = lambda df: (df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
                        .where(F.col("id").isNotNull() & finite_vector(F.col("v"))))
-    rows, asked = part(candidates), part(queries).groupBy("id").agg(F.min("v").alias("v"))
+    rows, asked = part(candidates), part(asking).groupBy("id").agg(F.min("v").alias("v"))
     n, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     width = max(width, asked.agg(F.coalesce(F.max(F.size("v")), F.lit(0))).first()[0], 1)
     if not n:
         return spark.createDataFrame([], RESULT)
     sample = rows.select("v").orderBy(F.xxhash64("id", "v")).limit(most_pivots).collect()
     pivots = np.unique(matrix([r["v"] for r in sample], width), axis=0)
-    asked = _place_queries(asked, pivots, _cell_members(rows, pivots, k + 1), k).checkpoint()
+    asked = _place_asking(asked, pivots, _cell_members(rows, pivots, k + 1), k).checkpoint()
 
     sizes, radius, least = np.zeros(len(pivots), int), np.zeros(len(pivots)), np.full(len(pivots), np.inf)
     for row in asked.groupBy("cell").agg(F.count("*").alias("n"), F.max("radius").alias("r"), F.min("least").alias("s")).collect():
