@@ -1,7 +1,7 @@
 """Text quality by compression.
 
-One zstandard dictionary is trained on pieces of good labelled texts and one on
-pieces of bad ones. A text that resembles the good texts shrinks more with the
+One zstandard dictionary is trained on good labelled texts and one on bad ones, all
+of them whole. A text that resembles the good texts shrinks more with the
 good dictionary: the difference of both compressed sizes, divided by the text's
 own size, is turned into a probability by logistic calibration on labelled texts
 that neither dictionary has seen.
@@ -53,12 +53,12 @@ def size_difference(text: str | None, compressors: list[zstandard.ZstdCompressor
     return (bad - good) / len(data)
 
 
-def _dictionary(pieces: list[bytes]) -> bytes:
-    """A trained dictionary; the pieces themselves if they are too few to train on."""
+def _dictionary(texts: list[bytes]) -> bytes:
+    """A trained dictionary; the texts themselves if they are too few to train on."""
     try:
-        return zstandard.train_dictionary(DICTIONARY, pieces).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY, texts).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(pieces)[-DICTIONARY:]
+        return b"".join(texts)[-DICTIONARY:]
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -78,7 +78,7 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str,
-                  rows_per_label: int = 1000) -> QualityModel:
+                  rows_per_label: int = 3000) -> QualityModel:
     """Learns from about ``rows_per_label`` whole texts of each label (1 good,
     0 bad). Three quarters of them give the dictionaries, the rest the
     calibration. Without texts of both labels every text gets the same score."""
@@ -93,15 +93,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, la
         F.broadcast(known.where(sampled(F.col("id"), share))), "id").withColumn(
         "teaches", F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(4)) != 0)
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for good, text in zip(batch["good"], batch["text"]):
-                data = text.encode("utf-8", "surrogatepass")
-                yield pd.DataFrame({"good": good, "piece": [data[i:i + PIECE] for i in range(0, len(data), PIECE)]})
-
-    found = sample.where("teaches").select("good", "text").mapInPandas(pieces, "good int, piece binary").toPandas()
-    found = found.sort_values("piece").sample(frac=1, random_state=0)
-    model = QualityModel(*(_dictionary([bytes(p) for p in found["piece"][found["good"] == g]]) for g in (1, 0)), prior=prior)
+    found = sample.where("teaches").select("good", F.col("text").cast("binary").alias("data")).toPandas()
+    found = found.sort_values("data").sample(frac=1, random_state=0)
+    model = QualityModel(*(_dictionary([bytes(d) for d in found["data"][found["good"] == g]]) for g in (1, 0)), prior=prior)
 
     differences = with_difference(sample.where("not teaches"), "text", model).select("good", "difference").toPandas()
     if differences["good"].nunique() == 2:
