@@ -22,6 +22,16 @@ def day_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd")
 
 
+def month_index(ts: Column) -> Column:
+    """Months since year 0, so that months can be counted and compared as numbers."""
+    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
+
+
+def month_label(idx: Column) -> Column:
+    """'yyyy-MM' of a ``month_index``."""
+    return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
+
+
 def parse_month(month: str) -> date:
     year, mon = month.split("-")
     return date(int(year), int(mon), 1)

@@ -1,4 +1,4 @@
-"""Store credit by grant: which uses consumed which grants, and what is still owed."""
+"""Store credit by grant: which uses consumed which grants, what is still owed, and what grants bring."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subsight.functions.calendar import ts_lit
+from subsight.functions.calendar import month_index, month_label, parse_month, ts_lit
+from subsight.functions.predicates import good_order
 from subsight.functions.sequence import running_totals
 from subsight.sources.tables import Tables
 
@@ -63,3 +64,41 @@ def credit_liability_by_region_month(t: Tables) -> DataFrame:
             .withColumn("closing_liability", closing)
             .select(text.alias("month"), "region", "granted", "used", "closing_liability", at_end(F.col("recorded")).alias("recorded_credit"),
                     at_end(F.col("closing_liability") - F.col("recorded")).alias("difference")))
+
+
+def credit_grant_effect(t: Tables, last_month: str = "2024-09") -> DataFrame:
+    """Per month and region: shoppers who were given credit outside orders, the share of
+    them that placed a good order in the three months after, and that share among like
+    shoppers who were given none.
+
+    Shoppers are alike if they share their region and the number of good orders in the three
+    months before: none, one, or more. A row for every shopper and month isn't needed: only months near
+    an order or with a grant get one, and the others, who all did nothing, are counted as the rest."""
+    upto = month_index(ts_lit(parse_month(last_month)))
+    shoppers = t.shopper.select(F.col("id").alias("customerid"), "region", (month_index(F.col("createdat")) + 1).alias("counts_from"))
+    given = t.credit_log.where((F.col("valueadded") > 0) & F.col("orderid").isNull()).select(
+        "customerid", month_index(F.col("createdat")).alias("month"), F.lit(0).alias("before"), F.lit(0).alias("returned"), F.lit(1).alias("given"))
+    ordered = (t.shop_order.where(good_order()).select(F.col("id").alias("orderid"), month_index(F.col("createdat")).alias("ordered"))
+               .join(t.order_customer.distinct(), "orderid").groupBy("customerid", "ordered").agg(F.count("*").alias("n")))
+    near = ordered.select("customerid", "ordered", "n", F.explode(F.array(*[F.lit(d) for d in (-3, -2, -1, 1, 2, 3)])).alias("away")).select(
+        "customerid", (F.col("ordered") + F.col("away")).alias("month"), F.when(F.col("away") > 0, F.col("n")).otherwise(0).alias("before"),
+        (F.col("away") < 0).cast("int").alias("returned"), F.lit(0).alias("given"))
+    active = (near.union(given).where(F.col("month") <= upto).groupBy("customerid", "month")
+              .agg(F.least(F.sum("before"), F.lit(2)).alias("before"), F.max("returned").alias("returned"), F.max("given").alias("given"))
+              .join(shoppers, "customerid").where("month >= counts_from"))
+    counts = {"given": F.col("given"), "given_returned": F.col("given") * F.col("returned"),
+              "others": 1 - F.col("given"), "others_returned": (1 - F.col("given")) * F.col("returned")}
+    alike = active.groupBy("region", "month", "before").agg(*[F.sum(value).alias(name) for name, value in counts.items()]).checkpoint()
+
+    created = shoppers.groupBy("region", F.col("counts_from").alias("month")).agg(F.count("*").alias("change"), F.lit(0).cast("long").alias("active"))
+    so_far = F.sum("change").over(Window.partitionBy("region").orderBy("month"))
+    rest = (created.union(alike.select("region", "month", F.lit(0), F.col("given") + F.col("others")))
+            .groupBy("region", "month").agg(F.sum("change").alias("change"), F.sum("active").alias("active"))
+            .select("region", "month", F.lit(0), F.lit(0), F.lit(0), so_far - F.col("active"), F.lit(0)))
+    groups = (alike.union(rest).groupBy("region", "month", "before").agg(*[F.sum(name).alias(name) for name in counts])
+              .where("given > 0 and others > 0"))
+    rates = groups.groupBy("month", "region").agg(
+        F.sum("given").alias("given"), (F.sum("given_returned") / F.sum("given")).alias("given_rate"),
+        (F.sum(F.col("given") * F.col("others_returned") / F.col("others")) / F.sum("given")).alias("like_rate"))
+    return rates.select(month_label(F.col("month")).alias("month"), "region", "given", "given_rate", "like_rate",
+                        F.when(F.col("like_rate") > 0, F.col("given_rate") / F.col("like_rate")).alias("lift"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from subsight.functions.calendar import as_timestamp, month_text, ts_lit
+from subsight.functions.calendar import as_timestamp, month_index, month_label, month_text, ts_lit
 from subsight.functions.joins import join_keeping_null_keys
 from subsight.functions.ranking import lower_median
 from subsight.functions.sequence import with_predecessor
@@ -42,14 +42,6 @@ def new_subscriptions_by_plan_month(t: Tables) -> DataFrame:
                  F.count(F.when(F.col("has_c"), F.lit(1))).alias("with_cancellation")))
 
 
-def _month_index(ts: Column) -> Column:
-    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
-
-
-def _month_label(idx: Column) -> Column:
-    return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
-
-
 def monthly_churn_by_region(t: Tables) -> DataFrame:
     """Monthly cancellations per subscription region against the
     subscriptions open at the start of the month.
@@ -58,8 +50,8 @@ def monthly_churn_by_region(t: Tables) -> DataFrame:
     cancellation month x, open-ended without cancellation), so the open
     count is a running sum of +1/-1 events per region over the month range;
     no subscription is joined to every month."""
-    subs = distinct_subscriptions(t).select("id", "region", _month_index(F.col("createdat")).alias("c"))
-    canc = first_cancellation(t).select("id", _month_index(F.col("cancelled_at")).alias("x"))
+    subs = distinct_subscriptions(t).select("id", "region", month_index(F.col("createdat")).alias("c"))
+    canc = first_cancellation(t).select("id", month_index(F.col("cancelled_at")).alias("x"))
     rows = subs.join(canc, "id", "left")
     # Cancelled in (or before) its creation month: never open at a month start.
     ever_open = rows.filter(F.col("x").isNull() | (F.col("x") >= F.col("c") + 1))
@@ -81,7 +73,7 @@ def monthly_churn_by_region(t: Tables) -> DataFrame:
            .withColumn("open_at_start", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(running).cast("bigint"))
            .withColumn("cancelled", F.coalesce(F.col("cancelled"), F.lit(0)))
            .filter((F.col("open_at_start") > 0) | (F.col("cancelled") > 0)))
-    return out.select(_month_label(F.col("m")).alias("month"), "region", "open_at_start", "cancelled",
+    return out.select(month_label(F.col("m")).alias("month"), "region", "open_at_start", "cancelled",
                       F.when(F.col("open_at_start") > 0, F.col("cancelled") / F.col("open_at_start")).alias("churn_rate"))
 
 

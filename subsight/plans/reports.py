@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators import (
-    analytics, credit, customers, forecast, grants, history, lifecycle, models, orders, profiles, quality, subscriptions, weekly,
+    accruals, analytics, credit, customers, forecast, grants, history, lifecycle, models, orders, profiles, quality, recommend,
+    subscriptions, timeline, weekly,
 )
 from subsight.params import PRICE_SPLIT, TAG_CUTOVER, US_TIME_ZONE_REGIONS
 from subsight.plans.common import DEFAULT_AS_OF, finish, written
@@ -228,6 +229,11 @@ def credit_grant_ageing(spark: SparkSession, root: str, as_of: datetime | date |
     return finish(grants.credit_grant_ageing(load_tables(spark, root), as_of), output)
 
 
+def credit_grant_effect(spark: SparkSession, root: str, last_month: str = "2024-09", output: str | None = None) -> DataFrame:
+    """Whether customers who were given credit order again more often than like customers who weren't."""
+    return finish(grants.credit_grant_effect(load_tables(spark, root), last_month), output)
+
+
 def credit_liability_by_region_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     return finish(grants.credit_liability_by_region_month(load_tables(spark, root)), output)
 
@@ -363,6 +369,22 @@ def billing_shipping_mismatch(spark: SparkSession, root: str, output: str | None
     return finish(analytics.billing_shipping_mismatch(load_tables(spark, root)), output)
 
 
+def revenue_recognition_by_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Revenue billed, earned and deferred per region and month, for the monthly accounts."""
+    return finish(accruals.revenue_recognition_by_month(load_tables(spark, root)), output, sort_by=["month", "region"])
+
+
+@written
+def customer_event_timeline(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Everything that happened to each customer, written as one table in time order."""
+    return finish(timeline.customer_event_timeline(load_tables(spark, root)), output)
+
+
+def variant_recommendations(spark: SparkSession, root: str, k: int = 5, output: str | None = None) -> DataFrame:
+    """The ``k`` variants that go best with what each customer has bought."""
+    return finish(recommend.variant_recommendations(load_tables(spark, root), k), output)
+
+
 # --- subscription lifecycle ------------------------------------------------
 
 def new_subscriptions_by_plan_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
