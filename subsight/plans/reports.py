@@ -448,6 +448,11 @@ def weekly_revenue_forecast(spark: SparkSession, root: str, as_of: datetime | da
     return finish(forecast.weekly_revenue_forecast(load_tables(spark, root), as_of, horizon), output)
 
 
+def customer_spend_forecast(spark: SparkSession, root: str, as_of: datetime | date | str = "2024-07-01", output: str | None = None) -> DataFrame:
+    """What each customer will spend in the next 180 days, forecast and real."""
+    return finish(forecast.customer_spend_forecast(load_tables(spark, root), as_of), output)
+
+
 def customer_segments_kmeans(spark: SparkSession, root: str, as_of: datetime | date | str = DEFAULT_AS_OF,
                              k: int = 5, output: str | None = None) -> DataFrame:
     """Every shopper's recency, frequency, spend and credit values and a

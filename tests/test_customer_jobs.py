@@ -2,13 +2,13 @@
 brute-force versions over whole small tables."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from math import sqrt
 
 import pytest
 
-from subsight.operators import accruals, grants, recommend, timeline
-from subsight.params import GOOD_ORDER_STATUSES, PLAN_MONTHS
+from subsight.operators import accruals, forecast, grants, recommend, timeline
+from subsight.params import FX_RATES, GOOD_ORDER_STATUSES, PLAN_MONTHS
 from subsight.schema import SCHEMAS
 from subsight.sources.tables import Tables, load_tables
 from tests.conftest import data_dir
@@ -142,3 +142,42 @@ def test_recommendations(spark, monkeypatch, data, group, block):
         best = sorted(scores, key=lambda v: (-round(scores[v], 6), v))[:5]
         assert [row[:2] for row in found[customer]] == list(enumerate(best, 1))
         assert [row[2] for row in found[customer]] == pytest.approx([scores[v] for v in best])
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_spend_by_customer(spark, data):
+    root, as_of, days = data_dir(data), datetime(2024, 7, 1), timedelta(days=180)
+    paid_at, expected = {}, {}
+    for order, status, at in read(root, "charge", "orderid, status, createdat"):
+        if status == "SUCCESS":
+            paid_at[order] = min(at, paid_at.get(order, at))
+    orders = {i: (at, (price or 0) / 100 * float(FX_RATES.get(region, 0))) for i, at, price, region, status in
+              read(root, "shop_order", "id, createdat, grandtotalprice, region, status") if i in paid_at and status in GOOD_ORDER_STATUSES}
+    links = [(c, *orders[o], paid_at[o]) for o, c in read(root, "order_customer", "orderid, customerid") if o in orders and c is not None]
+    for customer, at, spend, paid in links:
+        if at < as_of and paid < as_of:
+            row = expected.setdefault(customer, [0, 0])
+            row[0] += spend if at >= as_of - days else 0
+    for customer, at, spend, _ in links:
+        if customer in expected and as_of <= at < as_of + days:
+            expected[customer][1] += spend
+    found = forecast.customer_spend_forecast(load_tables(spark, root), as_of).collect()
+    assert {r["customer_id"] for r in found} == expected.keys() and len(found) == len(expected)
+    assert all([r["recent_spend"], r["actual_spend"]] == pytest.approx(expected[r["customer_id"]]) and r["forecast_spend"] >= 0 for r in found)
+
+
+@pytest.mark.parametrize("as_of", ["2024-01-01", "2024-07-01"])
+def test_spend_forecast_finds_the_best_customers(spark, as_of):
+    found = forecast.customer_spend_forecast(load_tables(spark, data_dir("sf0.1")), as_of).toPandas()
+    top = lambda by: found.sort_values([by, "customer_id"], ascending=[False, True]).head(len(found) // 10)["actual_spend"].sum()
+    assert len(found) > 5000 and top("forecast_spend") >= top("recent_spend")
+    assert found["forecast_spend"].sum() == pytest.approx(found["actual_spend"].sum(), rel=0.25)
+
+
+def test_later_rows_change_no_spend_forecast(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    early = Tables.from_frames(spark, order_customer=t.order_customer, **{name: t.table(name).where("createdat < '2024-01-01'") for name in ("shop_order", "charge")})
+    found, again = ({r["customer_id"]: r["forecast_spend"] for r in forecast.customer_spend_forecast(x, "2024-01-01").collect()} for x in (early, t))
+    assert found == pytest.approx(again) and len(found) > 1000
+    first = forecast.customer_spend_forecast(t, "2018-03-01").collect()  # nothing earlier to learn from
+    assert all(r["forecast_spend"] == r["recent_spend"] for r in first)
