@@ -1,9 +1,10 @@
-"""Near-duplicate texts: a Jaccard join on word n-grams by MinHash bands.
+"""Near-duplicate texts: a Jaccard join on word n-grams by a MinHash LSH forest.
 
-Each text is a set of five-word shingles with a row of minhashes, cut into
-stretches of equal length. Two texts are candidates if any of their stretches
-begin with the same values. How many values must agree is the same for all texts:
-the most by which a pair at the threshold is found with the target probability.
+Each text is a set of five-word shingles with a row of minhashes, cut into one path
+for each of several prefix trees. A tree is kept as a sorted table of paths, so the
+texts below a node are neighbours. Texts are first matched by whole paths. Then the
+matched beginnings become shorter, step by step, but only at nodes that bring texts
+together which aren't linked yet, and no further than the target recall asks.
 
 Texts with equal sets are one class from the start. Candidates whose minhashes
 agree well enough are gathered, and every pair among them is verified exactly on
@@ -12,7 +13,7 @@ the shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from subsight.llm.cap_filters import label_rows
 from subsight.llm.components import connected_components
-from subsight.llm.group_compare import candidate_edges, compare_in_groups
+from subsight.llm.group_compare import Match, candidate_edges, compare_in_groups
 from subsight.session import checkpoint_root
 
 _random = np.random.default_rng(5)
@@ -33,6 +34,8 @@ BYTE_VALUES = _random.integers(1, 1 << 63, size=256, dtype=np.uint64)
 PLACE_VALUES = _random.integers(1, 1 << 62, size=1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SLICE = 1 << 22
 TREES, DEPTH = 14, 7
+#: Bytes of a path for each minhash.
+STEP = 2
 #: Agreement of minhashes by which a true pair stays below the threshold less than once in a million.
 SLACK = 0.2
 
@@ -91,14 +94,38 @@ def minhashes(found: np.ndarray) -> np.ndarray:
 
 
 def matched_prefix(threshold: float, target: float) -> int:
-    """Longest prefix at which a pair of similarity ``threshold`` shares one in at
-    least one tree with probability ``target``."""
+    """Where shortening ends: the longest beginning at which a pair of similarity
+    ``threshold`` shares one in at least one tree with probability ``target``."""
     prefix = DEPTH
     while prefix > 1 and 1 - (1 - threshold ** prefix) ** TREES < target:
         prefix -= 1
     return prefix
 
 
+def join_forest(texts: DataFrame, close: Callable, match: Match, shortest: int) -> DataFrame:
+    """Texts that belong together by their sketches, as ``node`` and ``component``.
+
+    texts: ``id``, ``sketch`` and ``paths``, one for each tree. The sketches of all texts
+    below a common node of ``shortest`` steps or more are compared, unless longer paths have joined them already."""
+    beginning = lambda steps: F.xxhash64(F.substring("path", 1, 1 + STEP * steps))
+    paths = texts.select("id", F.explode("paths").alias("path")).withColumn("group", beginning(shortest))
+    shared = paths.groupBy("group").count().where("count > 1").select("group")
+    forest = paths.join(shared, "group").select("path", "id").orderBy("path").checkpoint()
+    links = joined = None
+    for steps in range(DEPTH, shortest - 1, -1):
+        rows = forest.select(beginning(steps).alias("group"), "id")
+        if joined is None:
+            rows = rows.withColumn("component", F.col("id"))
+        else:
+            rows = rows.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        unlinked = rows.groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("group")
+        sketches = rows.join(unlinked, "group").join(texts.select("id", F.col("sketch").alias("payload")), "id").select("group", "id", "payload")
+        found = candidate_edges(sketches, close, match)
+        links = found if joined is None else found.union(joined)
+        joined = connected_components(links, *links.columns)
+    return joined
+
+
 def jaccard_at_least(threshold: float):
     """Compares two blocks of shingle sets, stored as bytes, exactly."""
     def match(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -129,11 +156,9 @@ def link_near_texts(docs: DataFrame, doc_id: str, text: str, threshold: float =
     Equal texts always link, however many there are. Null and empty texts link
     with nothing. Rows that repeat an id count as linked; a null id gets no
     component."""
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    prefix = matched_prefix(threshold, target)
+    checkpoint_root(docs.sparkSession)
 
-    @F.pandas_udf("class binary, sketch binary, labels array<bigint>")
+    @F.pandas_udf("class binary, sketch binary, paths array<binary>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -143,15 +168,14 @@ def link_near_texts(docs: DataFrame, doc_id: str, text: str, threshold: float =
                     out.append((None, None, None))
                     continue
                 hashes = minhashes(found)
-                labels = [xxhash.xxh3_64_intdigest(row[:prefix].tobytes(), seed=tree) - (1 << 63)
-                          for tree, row in enumerate(hashes.reshape(TREES, DEPTH))]
-                out.append((xxhash.xxh3_128_digest(found.tobytes()), hashes.astype(np.uint8).tobytes(), labels))
-            yield pd.DataFrame(out, columns=["class", "sketch", "labels"])
+                paths = [bytes([tree]) + row.tobytes() for tree, row in enumerate(hashes.astype(">u2").reshape(TREES, DEPTH))]
+                out.append((xxhash.xxh3_128_digest(found.tobytes()), hashes.astype(np.uint8).tobytes(), paths))
+            yield pd.DataFrame(out, columns=["class", "sketch", "paths"])
 
     signed = docs.select(F.col(doc_id).cast("long").alias("id"), sign(F.col(text)).alias("s")).select("id", "s.*").checkpoint()
     known = signed.where("class is not null and id is not null")
     classes = known.groupBy("class").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
-    leaders = known.groupBy("class").agg(F.min_by(F.struct("id", "sketch", "labels"), "id").alias("r")).select("r.*")
+    leaders = known.groupBy("class").agg(F.min_by(F.struct("id", "sketch", "paths"), "id").alias("r")).select("r.*")
 
     def agreement(a: np.ndarray) -> np.ndarray:
         return np.frombuffer(b"".join(a), np.uint8).reshape(len(a), -1)
@@ -166,10 +190,7 @@ def link_near_texts(docs: DataFrame, doc_id: str, text: str, threshold: float =
             equal += x[:, None] == y
         return equal >= (threshold - SLACK) * a.shape[1]
 
-    prefixes = leaders.select(F.explode("labels").alias("group"), "id")
-    shared = prefixes.groupBy("group").count().where("count > 1").select("group")
-    sketches = prefixes.join(shared, "group").join(leaders.select("id", F.col("sketch").alias("payload")), "id")
-    gathered = connected_components(candidate_edges(sketches, close, match), "id", "other")
+    gathered = join_forest(leaders, close, match, matched_prefix(threshold, target))
 
     @F.pandas_udf("binary")
     def as_set(texts: pd.Series) -> pd.Series:
