@@ -34,6 +34,8 @@ BYTE_VALUES = _random.integers(1, 1 << 63, size=256, dtype=np.uint64)
 PLACE_VALUES = _random.integers(1, 1 << 62, size=1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SLICE = 1 << 22
 TREES, DEPTH = 14, 7
+#: Minhashes by which a matched beginning becomes shorter at a time.
+SHORTENED_BY = 2
 #: Bytes of a path for each minhash.
 STEP = 2
 #: Agreement of minhashes by which a true pair stays below the threshold less than once in a million.
@@ -112,7 +114,7 @@ def join_forest(texts: DataFrame, close: Callable, match: Match, shortest: int)
     shared = paths.groupBy("group").count().where("count > 1").select("group")
     forest = paths.join(shared, "group").select("path", "id").orderBy("path").checkpoint()
     links = joined = None
-    for steps in range(DEPTH, shortest - 1, -1):
+    for steps in sorted({shortest, *range(DEPTH, shortest, -SHORTENED_BY)}, reverse=True):
         rows = forest.select(beginning(steps).alias("group"), "id")
         if joined is None:
             rows = rows.withColumn("component", F.col("id"))
