@@ -1,5 +1,6 @@
 """Churn profiles against rows worked out by hand, and estimates against exact values."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -92,6 +93,22 @@ def test_estimated_buyers_are_near_the_exact_count(spark):
         assert abs(r["buyers_estimate"] - exact[r["month"], r["region"]]) <= max(1, 0.05 * exact[r["month"], r["region"]])
 
 
+def test_buyers_are_sketched_by_month_and_region_only(spark, capsys):
+    """A repeated order counts once, and no sketch is kept for a single order."""
+    at, later = datetime(2024, 1, 5), datetime(2024, 2, 5)
+    t = Tables.from_frames(
+        spark,
+        shop_order=spark.createDataFrame([(1, "US", at), (1, "US", at), (2, "US", at), (3, None, at), (4, "US", later)],
+                                         "id long, region string, createdat timestamp"),
+        order_customer=spark.createDataFrame([(1, 7), (1, 7), (1, 8), (2, 7), (3, 9), (4, None)], "orderid long, customerid long"))
+    found = analytics.approx_distinct_buyers_by_month(t)
+    assert {tuple(r) for r in found.collect()} == {("2024-01", "US", 2.0, 2), ("2024-01", None, 1.0, 1)}
+    capsys.readouterr()
+    found.explain()
+    sketches = [line for line in capsys.readouterr().out.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any(re.search(r"keys=\[[^\]]*\bid#", line) for line in sketches)
+
+
 def test_estimated_quantiles_have_the_right_rank(spark):
     t = load_tables(spark, data_dir("sf0.01"))
     values = {}
