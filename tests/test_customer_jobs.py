@@ -109,6 +109,16 @@ def test_effect_of_grants(spark, data):
     assert all(found[key] == pytest.approx(row) for key, row in expected.items())
 
 
+def test_rows_copied_for_recommendations_grow_slower_than_purchases():
+    pairs = 3_000 * 3_000  # the most that a catalogue of 3,000 variants has
+    def copied(purchases):
+        groups, blocks = recommend.parts(purchases, 3_000, 12)
+        assert purchases / groups <= recommend.PURCHASES_PER_GROUP
+        return blocks * purchases + groups * pairs
+    assert copied(20_000_000) <= 8 * 20_000_000
+    assert copied(120_000_000) <= 5 * 120_000_000
+
+
 @pytest.mark.parametrize("data, group, block", [("sf0.001", 500_000, 512), ("sf0.001", 700, 40), ("odd", 500_000, 512)])
 def test_recommendations(spark, monkeypatch, data, group, block):
     root = data_dir(data)
