@@ -14,7 +14,7 @@ row per partition closes the gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subsight.session import checkpoint_root
@@ -97,3 +97,23 @@ def running_totals(df: DataFrame, key: str, order: list[str], values: list[str],
     return out.select(*df.columns, *[
         (F.col(f"_run_{v}") + F.when(first, F.col(f"_carry_{v}")).otherwise(F.lit(0))).alias(f"cum_{v}")
         for v in values])
+
+
+def running_totals_at(df: DataFrame, wanted: Column, key: str, slot: str, order: list[str], values: list[str],
+                      num_partitions: int | None = None) -> DataFrame:
+    """The rows where ``wanted`` holds, with ``cum_<v>`` as in ``running_totals``.
+
+    For a few wanted rows among many this is cheaper: all rows are shuffled once, by
+    key and slot. ``slot`` is a whole number, never NULL, that grows with ``order`` (a month, say), so
+    a hot key is split by it. Then only wanted rows and one total per slot go on."""
+    if num_partitions:
+        df = df.repartition(num_partitions, key, slot)
+    within = Window.partitionBy(key, slot).orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.select("*", F.lead(F.lit(True)).over(within).isNull().alias("_last"),
+                     *[F.coalesce(F.sum(v).over(so_far), F.lit(0)).alias(f"_run_{v}") for v in values])
+    few = rows.select(*df.columns, wanted.alias("_wanted"), "_last", *[f"_run_{v}" for v in values]).filter("_wanted or _last")
+    earlier = Window.partitionBy(key).orderBy(slot).rangeBetween(Window.unboundedPreceding, -1)
+    return few.select(*df.columns, "_wanted", *[
+        (F.col(f"_run_{v}") + F.coalesce(F.sum(F.when(F.col("_last"), F.col(f"_run_{v}"))).over(earlier), F.lit(0))).alias(f"cum_{v}")
+        for v in values]).filter("_wanted").drop("_wanted")

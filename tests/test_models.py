@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from subsight.functions.sequence import running_totals
+from subsight.functions.sequence import running_totals, running_totals_at
 from subsight.operators import models
 from subsight.sources.tables import load_tables
 from subsight.schema import TABLE_NAMES
@@ -59,6 +59,25 @@ def test_running_totals_match_brute_force(spark):
     assert got["cum_w"].tolist() == want["cum_w"].tolist()
 
 
+@pytest.mark.parametrize("parts", [None, 5])
+def test_running_totals_at_wanted_rows_match_brute_force(spark, parts):
+    rng = random.Random(5)
+    # Key 7 holds most rows, over many slots; some rows have no key, and slot 0 stands for no instant.
+    rows = [(7 if rng.random() < 0.6 else rng.choice([None, 1, 2, 3]), i // 40, i, rng.choice([None, 1, -4, 9]), rng.random() < 0.1) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, slot int, o long, v long, probe boolean")
+    found = running_totals_at(df, F.col("probe"), "k", "slot", ["o"], ["v"], parts)
+    assert found.columns == [*df.columns, "cum_v"]
+    want = {o: sum(v or 0 for k2, _, o2, v, _ in rows if k2 == k and o2 <= o) for k, _, o, _, probe in rows if probe}
+    assert {r["o"]: r["cum_v"] for r in found.collect()} == want
+
+
+def test_history_is_shuffled_without_ranges(spark, capsys):
+    """Range partitioning would compute the whole history twice, once for its bounds."""
+    models.early_history_features(load_tables(spark, data_dir("odd"))).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "rangepartitioning" not in plan and "Scan ExistingRDD" not in plan
+
+
 # Brute force: every subscription paired with every event of its customer.
 EARLY_SQL = """
 WITH links AS (SELECT orderid, min(customerid) AS customerid FROM order_customer
