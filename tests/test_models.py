@@ -78,6 +78,17 @@ def test_history_is_shuffled_without_ranges(spark, capsys):
     assert "Window" in plan and "rangepartitioning" not in plan and "Scan ExistingRDD" not in plan
 
 
+def test_scores_of_the_call_list_are_computed_once(spark, monkeypatch):
+    """What is ranked is read twice, once for the ranges of scores, so it must be stored by then."""
+    ranked = []
+    monkeypatch.setattr(models, "score_subscriptions", lambda known, path: known.subscription.where("status is not null").select(
+        F.col("id").alias("subscription_id"), (F.col("id") % 7 / 7).alias("churn_score")))
+    monkeypatch.setattr(models, "running_totals", lambda df, *given: ranked.append(df) or running_totals(df, *given))
+    places = [r[0] for r in models.live_churn_scores(load_tables(spark, data_dir("odd")), "", "2024-07-01").select("call_rank").collect()]
+    assert sorted(places) == list(range(1, len(places) + 1)) and places
+    assert "Join" not in ranked[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 # Brute force: every subscription paired with every event of its customer.
 EARLY_SQL = """
 WITH links AS (SELECT orderid, min(customerid) AS customerid FROM order_customer
