@@ -176,8 +176,10 @@ def link_near_texts(docs: DataFrame, doc_id: str, text: str, threshold: float =
 
     signed = docs.select(F.col(doc_id).cast("long").alias("id"), sign(F.col(text)).alias("s")).select("id", "s.*").checkpoint()
     known = signed.where("class is not null and id is not null")
-    classes = known.groupBy("class").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
-    leaders = known.groupBy("class").agg(F.min_by(F.struct("id", "sketch", "paths"), "id").alias("r")).select("r.*")
+    classes = (known.groupBy("class").agg(F.count("*").alias("copies"), F.min_by(F.struct(F.col("id").alias("rep"), "sketch", "paths"), "id").alias("r"))
+               .select("class", "copies", "r.*").checkpoint())
+    leaders = classes.select(F.col("rep").alias("id"), "sketch", "paths")
+    classes = classes.select("class", "rep", "copies")
 
     def agreement(a: np.ndarray) -> np.ndarray:
         return np.frombuffer(b"".join(a), np.uint8).reshape(len(a), -1)
