@@ -91,20 +91,20 @@ def order_class_rollups_charged(t: Tables, cutover: datetime = TAG_CUTOVER,
     (> split). Counts are NULL, not 0, for a class without rows. Latest dates
     are charge dates except the trial one, which is the order date.
     """
-    orders = t.shop_order.select(F.col("id").alias("order_id"), "tags", "grandtotalprice",
-                                 F.col("createdat").alias("order_created"))
-    charges = successful_charges(t, F.col("orderid").alias("order_id"),
-                                 F.col("createdat").alias("charge_created"))
-    rows = _customer_order_rows(t, orders, charges, "inner")
-    price, created = F.col("grandtotalprice"), F.col("order_created")
+    price, created = F.col("grandtotalprice"), F.col("createdat")
     otp, trial, renewal = tag_contains("otp"), tag_contains("trial"), tag_contains("renewal")
     before = created < F.lit(cutover)
     is_trial = trial | ((price < split) & before)
     is_renewal = renewal | (~otp & ~trial) | (before & (price > split))
+    orders = t.shop_order.select(F.col("id").alias("order_id"), "grandtotalprice", created.alias("order_created"),
+                                 otp.alias("is_otp"), is_trial.alias("is_trial"), is_renewal.alias("is_renewal"))
+    charges = successful_charges(t, F.col("orderid").alias("order_id"),
+                                 F.col("createdat").alias("charge_created"))
+    rows = _customer_order_rows(t, orders, charges, "inner")
     rolled = rows.groupBy("customer_id").agg(
-        *_class_aggs("otp_", otp, "charge_created", None),
-        *_class_aggs("trial_", is_trial, "order_created", None),
-        *_class_aggs("renewal_", is_renewal, "charge_created", None),
+        *_class_aggs("otp_", F.col("is_otp"), "charge_created", None),
+        *_class_aggs("trial_", F.col("is_trial"), "order_created", None),
+        *_class_aggs("renewal_", F.col("is_renewal"), "charge_created", None),
         *_class_aggs("", F.lit(True), "charge_created", None))
     return _known_customers(t, rolled).select(
         "customer_id", "num_otp_orders", "total_otp_spend", "last_otp_order",
@@ -122,21 +122,21 @@ def order_class_rollups_by_status(t: Tables, cutover: datetime = TAG_CUTOVER,
     left out; each remaining order is paired with each of its charges of any
     status, and an order without charges still counts once.
     """
-    orders = (t.shop_order
-              .filter(F.col("status").isNotNull() & ~F.col("status").isin(*EXCLUDED_PROFILE_ORDER_STATUSES))
-              .select(F.col("id").alias("order_id"), "tags", "grandtotalprice",
-                      F.col("createdat").alias("order_created")))
-    charges = t.charge.select(F.col("orderid").alias("order_id"), F.col("createdat").alias("charge_created"))
-    rows = _customer_order_rows(t, orders, charges, "left")
-    price, created = F.col("grandtotalprice"), F.col("order_created")
+    price, created = F.col("grandtotalprice"), F.col("createdat")
     otp, trial = tag_contains("otp"), tag_contains("trial")
     is_otp = otp & (price >= split)
     is_trial = trial | (price < split)
     is_renewal = (~otp & ~trial) | ((price >= split) & (created < F.lit(cutover)))
+    orders = (t.shop_order
+              .filter(F.col("status").isNotNull() & ~F.col("status").isin(*EXCLUDED_PROFILE_ORDER_STATUSES))
+              .select(F.col("id").alias("order_id"), "grandtotalprice", created.alias("order_created"),
+                      is_otp.alias("is_otp"), is_trial.alias("is_trial"), is_renewal.alias("is_renewal")))
+    charges = t.charge.select(F.col("orderid").alias("order_id"), F.col("createdat").alias("charge_created"))
+    rows = _customer_order_rows(t, orders, charges, "left")
     rolled = rows.groupBy("customer_id").agg(
-        *_class_aggs("otp_", is_otp, "order_created", "charge_created"),
-        *_class_aggs("trial_", is_trial, "order_created", "charge_created"),
-        *_class_aggs("renewal_", is_renewal, "order_created", "charge_created"),
+        *_class_aggs("otp_", F.col("is_otp"), "order_created", "charge_created"),
+        *_class_aggs("trial_", F.col("is_trial"), "order_created", "charge_created"),
+        *_class_aggs("renewal_", F.col("is_renewal"), "order_created", "charge_created"),
         *_class_aggs("", F.lit(True), "order_created", "charge_created"))
     return _known_customers(t, rolled).select(
         "customer_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subsight.functions.calendar import month_text
 from subsight.functions.predicates import good_order
-from subsight.operators import analytics, profiles
+from subsight.operators import analytics, orders, profiles
 from subsight.schema import SCHEMAS
 from subsight.sources.tables import Tables, load_tables
 from tests.conftest import data_dir
@@ -122,3 +122,10 @@ def test_estimated_quantiles_have_the_right_rank(spark):
             slack = len(own) / 10000 + 1
             assert sum(v < value for v in own) <= share * len(own) + slack
             assert sum(v <= value for v in own) >= share * len(own) - slack
+
+
+@pytest.mark.parametrize("job", [orders.order_class_rollups_charged, orders.order_class_rollups_by_status])
+def test_orders_are_classed_before_they_are_joined(job, shop):
+    plan = job(shop)._jdf.queryExecution().optimizedPlan().toString()
+    sums = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert sums and not any("tags" in line for line in sums)
